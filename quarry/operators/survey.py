@@ -73,6 +73,21 @@ def classify_columns(names: Sequence[str], other: str = "documented") -> dict[st
     return classes
 
 
+def class_of(name: Column) -> Column:
+    """``column_class`` as a Column expression over a column-name string."""
+    def starts(prefixes: Sequence[str]) -> Column:
+        cond = F.lit(False)
+        for p in prefixes:
+            cond = cond | name.startswith(p)
+        return cond
+
+    return (
+        F.when(starts(PRIMARY_PREFIXES), "primary")
+        .when(starts(WORK_PREFIXES), "work")
+        .when(starts(OTHER_PREFIXES), "other")
+    )
+
+
 def column_classes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """(position, column_name, class) for every column name, in order."""
     rows = [(i + 1, n, column_class(n)) for i, n in enumerate(names)]
@@ -99,9 +114,17 @@ def demographics(df: DataFrame) -> list[Column]:
     ]
 
 
-def hours(columns: Sequence[str]) -> Column:
+def _exact(df: DataFrame, name: str) -> Column:
+    """Integral columns widened to bigint so that long sums cannot overflow."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
+        return F.col(name).cast("bigint")
+    return F.col(name)
+
+
+def hours(df: DataFrame, columns: Sequence[str]) -> Column:
     """Sum of the columns in hours; null if any cell is null; 0.0 for no columns."""
-    return balanced_sum([F.col(c) for c in columns], empty=0) / F.lit(60.0)
+    return balanced_sum([_exact(df, c) for c in columns], empty=0) / F.lit(60.0)
 
 
 def summarize_respondents(df: DataFrame, classes: dict[str, list[str]], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -109,9 +132,9 @@ def summarize_respondents(df: DataFrame, classes: dict[str, list[str]], keep: tu
     return df.where(F.col("telfs") <= 4).select(
         *keep,
         *demographics(df),
-        hours(classes["primary"]).alias("primary_needs"),
-        hours(classes["work"]).alias("work"),
-        hours(classes["other"]).alias("other"),
+        hours(df, classes["primary"]).alias("primary_needs"),
+        hours(df, classes["work"]).alias("work"),
+        hours(df, classes["other"]).alias("other"),
     )
 
 
@@ -144,7 +167,7 @@ def cohort_averages_sql_text(view_name: str) -> str:
 
 def cohort_averages_sql(summary: DataFrame, view_name: str = "summed") -> DataFrame:
     """``cohort_averages`` written as SQL over a temporary view of the summary."""
-    summary.createOrReplaceTempView(view_name)
+    summary.createOrReplaceTempView(quote_identifier(view_name))
     return summary.sparkSession.sql(cohort_averages_sql_text(view_name))
 
 
@@ -155,3 +178,86 @@ def typed_summary(df: DataFrame) -> DataFrame:
 
 def cohort_averages_typed(summary: DataFrame) -> DataFrame:
     return typed_summary(cohort_averages(typed_summary(summary)))
+
+
+def activity_columns(names: Sequence[str]) -> list[str]:
+    return [n for n in names if is_activity(n)]
+
+
+def one_per_respondent(df: DataFrame, key: str = "tucaseid") -> DataFrame:
+    """One row per respondent; repeated rows of a respondent are identical copies."""
+    return df.dropDuplicates([key])
+
+
+def activity_long(df: DataFrame, key: str = "tucaseid") -> DataFrame:
+    """(key, activity, class, minutes) for every non-null, positive activity cell."""
+    acts = activity_columns(df.columns)
+    long = df.select(key, *acts).unpivot([key], acts, "activity", "minutes")
+    return long.where(F.col("minutes") > 0).select(key, "activity", class_of(F.col("activity")).alias("class"), "minutes")
+
+
+def major_groups(names: Sequence[str]) -> dict[str, list[str]]:
+    """Activity columns per major group (first three characters of the code), in column order."""
+    groups: dict[str, list[str]] = {}
+    for n in activity_columns(names):
+        groups.setdefault(n[:3], []).append(n)
+    return groups
+
+
+def cohort_activity_profile(df: DataFrame, key: str = "tucaseid") -> DataFrame:
+    """Mean minutes per respondent of each major group, per cohort.
+
+    Sums are formed per respondent in the wide row, averaged per cohort in one
+    aggregation, and only the small cohort-by-group result is turned into rows.
+    """
+    groups = major_groups(df.columns)
+    scoped = one_per_respondent(df.where(F.col("telfs") <= 4), key)
+    sums = [balanced_sum([F.coalesce(_exact(df, c), F.lit(0)) for c in cols], empty=0).alias(f"m_{m}")
+            for m, cols in groups.items()]
+    wide = scoped.select(*demographics(scoped), *sums)
+    per_cohort = wide.groupBy(*COHORT).agg(
+        F.count(F.lit(1)).alias("n_respondents"), *[F.avg(f"m_{m}").alias(f"m_{m}") for m in groups]
+    )
+    stacked = per_cohort.unpivot([*COHORT, "n_respondents"], [f"m_{m}" for m in groups], "major", "avg_minutes")
+    return stacked.select(*COHORT, F.substring("major", 3, 3).alias("major"),
+                          F.col("avg_minutes").cast("double").alias("avg_minutes"), "n_respondents")
+
+
+def weighted_cohort_averages(summary: DataFrame, weight: str = "tufnwgtp") -> DataFrame:
+    """Weighted mean hours per cohort over non-null values, and the cohort's total weight."""
+    w = F.col(weight)
+    aggs = []
+    for c in HOUR_COLUMNS:
+        aggs.append((F.sum(F.when(F.col(c).isNotNull(), w * F.col(c))) / F.sum(F.when(F.col(c).isNotNull(), w))).alias(c))
+    return summary.groupBy(*COHORT).agg(*aggs, F.sum(w).alias("total_weight"))
+
+
+# Valid value ranges checked by the quality report; activity columns hold minutes of a day.
+VALID_RANGES = {"telfs": (1, 5), "tesex": (1, 2), "teage": (15, 85)}
+MINUTES_RANGE = (0, 1440)
+
+
+def quality_report(df: DataFrame, key: str = "tucaseid") -> DataFrame:
+    """Null cells and out-of-range values per column, plus the number of repeated keys."""
+    aggs = []
+    for name in df.columns:
+        rng = VALID_RANGES.get(name) or (MINUTES_RANGE if is_activity(name) else None)
+        invalid = F.count_if(~F.col(name).between(*rng)) if rng else F.lit(0).cast("bigint")
+        aggs += [F.count_if(F.col(name).isNull()).alias(f"n_{name}"), invalid.alias(f"i_{name}")]
+    wide = df.agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("column_name"), F.col(f"n_{n}").alias("n_null"), F.col(f"i_{n}").alias("n_invalid"))
+        for n in df.columns
+    ])).alias("r")
+    per_column = wide.select(rows).select("r.*")
+    repeated = df.agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("n_invalid")).select(
+        F.lit("_repeated_tucaseid").alias("column_name"), F.lit(0).cast("bigint").alias("n_null"), "n_invalid"
+    )
+    return per_column.unionByName(repeated)
+
+
+def inferred_type_names(df: DataFrame) -> DataFrame:
+    """(position, column_name, inferred_type) with int, bigint, double or string per column."""
+    names = {T.IntegerType: "int", T.LongType: "bigint", T.DoubleType: "double"}
+    rows = [(i + 1, f.name, names.get(type(f.dataType), "string")) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, inferred_type string")

@@ -75,10 +75,10 @@ def top_k(counts: DataFrame, k: int, key: str, n: str = "n") -> DataFrame:
 def ngram_counts_by_length(lines: DataFrame, lengths: Iterable[int], value: str = "value") -> DataFrame:
     """(n_len, ngram, n) for several gram lengths from a single scan of the lines."""
     letters = letters_only(F.col(value))
-    per_length = [
-        F.transform(char_ngrams(letters, n), lambda g, n=n: F.struct(F.lit(n).alias("n_len"), g.alias("ngram")))
-        for n in lengths
-    ]
+    def tagged(n: int) -> Column:
+        return F.transform(char_ngrams(letters, n), lambda g: F.struct(F.lit(n).alias("n_len"), g.alias("ngram")))
+
+    per_length = [tagged(n) for n in lengths]
     grams = lines.select(F.explode(F.flatten(F.array(*per_length))).alias("g"))
     return grams.groupBy(F.col("g.n_len").alias("n_len"), F.col("g.ngram").alias("ngram")).agg(
         F.count(F.lit(1)).alias("n")

@@ -1,7 +1,7 @@
 """Where jobs write their output tables, and how they write them.
 
-Output goes under the shared folder the session names in ``spark.checkpoint.dir``
-(or ``quarry.output.dir`` when set), which every executor can reach.  Each write
+Output goes under the shared folder the session names in ``quarry.output.dir`` or
+``spark.checkpoint.dir`` (else its warehouse folder), which every executor can reach.  Each write
 goes to a fresh run folder, so a job never deletes or overwrites anything it did
 not create in the same run; a lost executor only re-runs its tasks.
 """
@@ -23,9 +23,9 @@ def output_root(spark: SparkSession) -> str:
     value = spark.sparkContext.getCheckpointDir()
     if value:
         return value.rstrip("/")
-    raise RuntimeError(
-        "set spark.checkpoint.dir (or quarry.output.dir) to a folder shared by all executors"
-    )
+    # The warehouse folder is where the session keeps its managed tables, so it is
+    # shared by the whole cluster as well.
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
