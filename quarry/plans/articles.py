@@ -109,3 +109,83 @@ def approx_distinct_article_tokens(spark: SparkSession, folder: str) -> DataFram
 def article_top_ngrams(spark: SparkSession, folder: str, n: int = 10, k: int = 50) -> DataFrame:
     counts = text.char_ngram_counts(_articles(spark, folder), n, value="text")
     return text.top_k(counts, k, "ngram").select("rank", "ngram", "n")
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the tests.
+ARTICLES_CTE = """
+    parsed AS (SELECT line_id, value, instr(value, '</title><text>') AS p FROM article_lines),
+    articles AS (
+        SELECT line_id,
+               substring(value, 15, greatest(p - 15, 0)) AS title,
+               substring(value, p + 14, greatest(length(value) - (p + 14) + 1 - 16, 0)) AS text
+        FROM parsed WHERE p > 0
+    ),
+    vocab AS (SELECT name, min(lang_index) AS idx FROM languages WHERE name IS NOT NULL GROUP BY name),
+    pairs AS (
+        SELECT v.name, a.line_id FROM articles a JOIN vocab v ON list_contains(string_split(a.text, ' '), v.name)
+    )
+"""
+
+INGEST_ARTICLE_LINES_SQL = f"WITH {ARTICLES_CTE} SELECT line_id, title, text FROM articles"
+
+TERM_ARTICLE_PAIRS_SQL = f"WITH {ARTICLES_CTE} SELECT name, line_id FROM pairs"
+
+ARTICLES_MENTIONING_SCALA_SQL = f"""
+    WITH {ARTICLES_CTE}
+    SELECT line_id, title FROM articles WHERE list_contains(string_split(text, ' '), 'Scala')
+"""
+
+JAVA_DOC_COUNT_SQL = f"""
+    WITH {ARTICLES_CTE}
+    SELECT 'Java' AS term, count(*) FILTER (WHERE list_contains(string_split(text, ' '), 'Java')) AS n_docs
+    FROM articles
+"""
+
+RANK_TERMS_ALL_SQL = f"""
+    WITH {ARTICLES_CTE},
+    counts AS (SELECT name, count(*) AS n FROM pairs GROUP BY name)
+    SELECT CAST(row_number() OVER (ORDER BY coalesce(c.n, 0) DESC, v.idx) AS INTEGER) AS rank,
+           v.name, coalesce(c.n, 0) AS n_docs
+    FROM vocab v LEFT JOIN counts c USING (name)
+    ORDER BY rank
+"""
+
+RANK_TERMS_PRESENT_SQL = f"""
+    WITH {ARTICLES_CTE},
+    counts AS (SELECT name, count(*) AS n_docs FROM pairs GROUP BY name)
+    SELECT CAST(row_number() OVER (ORDER BY n_docs DESC, name) AS INTEGER) AS rank, name, n_docs
+    FROM counts ORDER BY rank
+"""
+
+TERM_INVERTED_INDEX_SQL = f"""
+    WITH {ARTICLES_CTE}
+    SELECT name, count(*) AS n_docs, list_sort(list(line_id)) AS line_ids FROM pairs GROUP BY name
+"""
+
+TERM_COOCCURRENCE_SQL = f"""
+    WITH {ARTICLES_CTE}
+    SELECT a.name AS term_a, b.name AS term_b, count(*) AS n_docs
+    FROM pairs a JOIN pairs b ON a.line_id = b.line_id AND a.name < b.name
+    GROUP BY a.name, b.name
+"""
+
+REPEATED_ARTICLE_TITLES_SQL = f"""
+    WITH {ARTICLES_CTE}
+    SELECT title, count(*) AS n_lines, count(DISTINCT text) AS n_texts, min(line_id) AS first_line_id
+    FROM articles GROUP BY title HAVING count(*) >= 2
+"""
+
+ARTICLE_WORD_COUNTS_SQL = f"""
+    WITH {ARTICLES_CTE},
+    tokens AS (SELECT unnest(string_split(text, ' ')) AS token FROM articles)
+    SELECT token, count(*) AS n FROM tokens WHERE token <> '' GROUP BY token ORDER BY n DESC, token
+"""
+
+ARTICLE_TOP_NGRAMS_SQL = f"""
+    WITH {ARTICLES_CTE},
+    letters AS (SELECT regexp_replace(lower(text), '[^a-z]', '', 'g') AS s FROM articles),
+    grams AS (SELECT substring(s, i, 10) AS ngram FROM letters, range(1, length(s) - 8) t(i) WHERE length(s) >= 10),
+    counts AS (SELECT ngram, count(*) AS n FROM grams GROUP BY ngram)
+    SELECT CAST(row_number() OVER (ORDER BY n DESC, ngram) AS INTEGER) AS rank, ngram, n
+    FROM counts ORDER BY n DESC, ngram LIMIT 50
+"""

@@ -60,3 +60,22 @@ def approx_distinct_passwords(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     return estimate(words, "word_list").unionByName(estimate(stored, "user_passwords"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the tests.
+PASSWORD_NGRAM_COUNTS_SQL = """
+    WITH letters AS (SELECT regexp_replace(lower(value), '[^a-z]', '', 'g') AS s FROM password_lines),
+    grams AS (SELECT substring(s, i, 10) AS ngram FROM letters, range(1, length(s) - 8) t(i) WHERE length(s) >= 10)
+    SELECT ngram, count(*) AS n FROM grams GROUP BY ngram
+"""
+
+PASSWORD_TOP_NGRAMS_SQL = f"""
+    WITH counts AS ({PASSWORD_NGRAM_COUNTS_SQL})
+    SELECT CAST(row_number() OVER (ORDER BY n DESC, ngram) AS INTEGER) AS rank, ngram, n
+    FROM counts ORDER BY n DESC, ngram LIMIT 50
+"""
+
+DISTINCT_PASSWORD_VALUES_SQL = """
+    SELECT value, count(*) AS n_lines FROM password_lines
+    WHERE NOT regexp_full_match(value, '\\s*') GROUP BY value
+"""

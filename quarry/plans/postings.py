@@ -127,3 +127,109 @@ def approx_tag_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def bad_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined posting lines written to their own table."""
     return write_table(bad_posting_lines(_lines(spark, folder)), f"{run_folder(spark, 'posting_quarantine')}/bad")
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the tests.
+_INT = "(regexp_full_match({f}, '-?[0-9]+') AND try_cast({f} AS BIGINT) IS NOT NULL)"
+POSTINGS_CTE = f"""
+    split AS (
+        SELECT line_id, landed_at, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM posting_lines
+    ),
+    checked AS (
+        SELECT line_id, landed_at, f,
+               coalesce(len(f) >= 5 AND {_INT.format(f='f[1]')} AND {_INT.format(f='f[2]')}
+                        AND {_INT.format(f='f[5]')}
+                        AND (f[3] = '' OR {_INT.format(f='f[3]')}) AND (f[4] = '' OR {_INT.format(f='f[4]')}),
+                        false) AS ok
+        FROM split
+    ),
+    parsed AS (
+        SELECT line_id, landed_at, ok,
+               CASE WHEN ok THEN try_cast(f[1] AS INTEGER) END AS posting_type,
+               CASE WHEN ok THEN CAST(f[2] AS BIGINT) END AS id,
+               CASE WHEN ok AND f[3] <> '' THEN CAST(f[3] AS BIGINT) END AS accepted_answer,
+               CASE WHEN ok AND f[4] <> '' THEN CAST(f[4] AS BIGINT) END AS parent_id,
+               CASE WHEN ok THEN CAST(f[5] AS BIGINT) END AS score,
+               CASE WHEN ok AND len(f) >= 6 AND f[6] <> '' THEN f[6] END AS tag
+        FROM checked
+    ),
+    cur AS (
+        SELECT posting_type, id, accepted_answer, parent_id, score, tag, line_id AS last_line_id
+        FROM parsed WHERE ok
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1
+    ),
+    q AS (SELECT * FROM cur WHERE posting_type = 1),
+    a AS (SELECT * FROM cur WHERE posting_type = 2),
+    stats AS (SELECT parent_id AS question_id, count(*) AS n_answers, max(score) AS high_score
+              FROM a WHERE parent_id IS NOT NULL GROUP BY parent_id),
+    high AS (SELECT q.id AS question_id, q.tag, q.score AS question_score, s.high_score
+             FROM q JOIN stats s ON s.question_id = q.id),
+    vocab AS (SELECT name, min(lang_index) AS idx FROM languages WHERE name IS NOT NULL GROUP BY name)
+"""
+
+PARSE_POSTING_LINES_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT line_id, ok, posting_type, id, accepted_answer, parent_id, score, tag FROM parsed
+"""
+
+INGEST_POSTING_LINES_SQL = f"WITH {POSTINGS_CTE} SELECT * FROM cur"
+
+QUESTION_ANSWER_PAIRS_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT q.id AS question_id, q.score AS question_score, q.tag, a.id AS answer_id, a.score AS answer_score
+    FROM q JOIN a ON a.parent_id = q.id
+"""
+
+QUESTION_HIGH_SCORES_SQL = f"WITH {POSTINGS_CTE} SELECT question_id, tag, question_score, high_score FROM high"
+
+QUESTION_VECTORS_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT question_id, CAST(v.idx AS BIGINT) * 50000 AS x, high_score AS y FROM high JOIN vocab v ON v.name = high.tag
+"""
+
+DISTINCT_QUESTION_VECTORS_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT CAST(v.idx AS BIGINT) * 50000 AS x, high_score AS y, count(*) AS w
+    FROM high JOIN vocab v ON v.name = high.tag GROUP BY ALL
+"""
+
+UNANSWERED_QUESTIONS_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT q.tag, count(*) FILTER (WHERE s.question_id IS NULL) AS n_questions, count(*) AS n_total
+    FROM q LEFT JOIN stats s ON s.question_id = q.id
+    GROUP BY q.tag HAVING count(*) FILTER (WHERE s.question_id IS NULL) > 0
+"""
+
+ORPHAN_ANSWERS_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT 'no_parent' AS problem, id, CAST(NULL AS BIGINT) AS ref FROM a WHERE parent_id IS NULL
+    UNION ALL
+    SELECT 'missing_parent', id, parent_id FROM a
+    WHERE parent_id IS NOT NULL AND parent_id NOT IN (SELECT id FROM q)
+    UNION ALL
+    SELECT 'bad_accepted', q.id, q.accepted_answer FROM q
+    WHERE q.accepted_answer IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM a WHERE a.id = q.accepted_answer AND a.parent_id = q.id)
+"""
+
+TAG_ANSWER_STATS_SQL = f"""
+    WITH {POSTINGS_CTE},
+    tagged AS (SELECT q.tag, s.n_answers, s.high_score FROM q LEFT JOIN stats s ON s.question_id = q.id)
+    SELECT v.name, count(t.tag) AS n_questions, count(t.n_answers) AS n_answered,
+           CAST(coalesce(sum(t.n_answers), 0) AS BIGINT) AS n_answers,
+           avg(t.high_score) AS mean_high, max(t.high_score) AS best_high
+    FROM vocab v LEFT JOIN tagged t ON t.tag = v.name GROUP BY v.name
+"""
+
+REPRODUCIBLE_QUESTION_SAMPLE_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT id, score, tag FROM q WHERE substring(md5('42:' || CAST(id AS VARCHAR)), 1, 8) < '028f5c29'
+"""
+
+SEED_CENTRES_STRATIFIED_SQL = f"""
+    WITH {POSTINGS_CTE},
+    pts AS (SELECT DISTINCT CAST(v.idx AS BIGINT) * 50000 AS x, high_score AS y FROM high JOIN vocab v ON v.name = high.tag),
+    chosen AS (SELECT x, y FROM pts
+               QUALIFY row_number() OVER (PARTITION BY x ORDER BY md5('42:' || x || ':' || y), y) <= 3)
+    SELECT CAST(row_number() OVER (ORDER BY x, y) - 1 AS INTEGER) AS cluster_id, x, y FROM chosen
+"""

@@ -122,3 +122,63 @@ def email_domain_exposure(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_users"), F.count("_pwned").alias("n_pwned")
     )
     return counts.select("domain", "n_users", "n_pwned", (F.col("n_users") - F.col("n_pwned")).alias("n_safe"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the tests.
+CURRENT_PASSWORDS_CTE = """
+    known AS (SELECT p.* FROM user_passwords p WHERE p.user_id IN (SELECT user_id FROM user_mails)),
+    cur AS (
+        SELECT user_id, pw, changed_at FROM known
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, pw DESC NULLS LAST) = 1
+    ),
+    versions AS (SELECT user_id, count(*) AS n_versions FROM (SELECT DISTINCT user_id, pw, changed_at FROM known)
+                 GROUP BY user_id)
+"""
+
+USER_PASSWORD_LOOKUP_SQL = """
+    SELECT m.user_id, m.email, p.pw, p.user_id IS NOT NULL AS matched
+    FROM user_mails m LEFT JOIN user_passwords p USING (user_id) ORDER BY m.user_id
+"""
+
+PWNED_USERS_SQL = """
+    SELECT m.user_id, m.email, p.pw FROM user_mails m JOIN user_passwords p USING (user_id) ORDER BY m.user_id
+"""
+
+SAFE_USERS_SQL = """
+    SELECT user_id, email FROM user_mails WHERE user_id NOT IN (SELECT user_id FROM user_passwords) ORDER BY user_id
+"""
+
+ORPHAN_PASSWORD_ROWS_SQL = """
+    SELECT user_id, count(*) AS n_rows, max(changed_at) AS last_changed_at FROM user_passwords
+    WHERE user_id NOT IN (SELECT user_id FROM user_mails) GROUP BY user_id
+"""
+
+CURRENT_USER_PASSWORDS_SQL = f"""
+    WITH {CURRENT_PASSWORDS_CTE}
+    SELECT cur.user_id, cur.pw, cur.changed_at, versions.n_versions FROM cur JOIN versions USING (user_id)
+"""
+
+SHARED_PASSWORDS_SQL = f"""
+    WITH {CURRENT_PASSWORDS_CTE}
+    SELECT pw, count(*) AS n_users FROM cur WHERE pw IS NOT NULL GROUP BY pw HAVING count(*) >= 2
+"""
+
+USERS_WITH_LISTED_PASSWORDS_SQL = f"""
+    WITH {CURRENT_PASSWORDS_CTE},
+    listed AS (SELECT value AS pw, count(*) AS n_lines FROM password_lines GROUP BY value)
+    SELECT cur.user_id, m.email, cur.pw, listed.n_lines
+    FROM cur JOIN listed USING (pw) JOIN user_mails m USING (user_id)
+"""
+
+EMAIL_DOMAIN_EXPOSURE_SQL = """
+    WITH d AS (
+        SELECT CASE WHEN instr(email, '@') > 0
+                    THEN lower(regexp_replace(regexp_replace(split_part(email, '@', -1), '^\\s+', ''), '\\s+$', ''))
+               END AS domain,
+               user_id IN (SELECT user_id FROM user_passwords) AS pwned
+        FROM user_mails
+    )
+    SELECT domain, count(*) AS n_users, count(*) FILTER (WHERE pwned) AS n_pwned,
+           count(*) FILTER (WHERE NOT pwned) AS n_safe
+    FROM d GROUP BY domain
+"""
