@@ -79,3 +79,51 @@ def survey_csv_inferred_types(spark: SparkSession, csv_folder: str) -> DataFrame
     """Column types inferred from a header CSV copy of the survey stored in ``csv_folder``."""
     df = spark.read.csv(csv_folder, header=True, inferSchema=True)
     return S.inferred_type_names(df)
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the tests.  Column
+# classes are chosen by name pattern: primary needs, work, and the documented other
+# activities (t18 without its primary and work codes).
+SUMMARY_CTE = """
+    r AS (
+        SELECT tucaseid, tufnwgtp, telfs, tesex, teage,
+               list_value(*COLUMNS('^t(01|03|11|1801|1803)')) AS p,
+               list_value(*COLUMNS('^t(05|1805)')) AS w,
+               list_value(*COLUMNS('^t(02|04|0[6-9]|10|1[2-6])|^t18(0[0246-9]|[1-9][0-9])')) AS o
+        FROM survey_responses WHERE telfs <= 4
+    ),
+    summary AS (
+        SELECT tucaseid, tufnwgtp,
+               CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+               CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+               CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23 AND 55 THEN 'active'
+                    ELSE 'elder' END AS age,
+               CASE WHEN list_count(p) = len(p) THEN list_sum(p) / 60.0 END AS primary_needs,
+               CASE WHEN list_count(w) = len(w) THEN list_sum(w) / 60.0 END AS work,
+               CASE WHEN list_count(o) = len(o) THEN list_sum(o) / 60.0 END AS other
+        FROM r
+    )
+"""
+
+TIME_USE_BY_LIFE_PERIOD_SQL = f"""
+    WITH {SUMMARY_CTE}
+    SELECT working, sex, age, round(avg(primary_needs), 1) AS primary_needs, round(avg(work), 1) AS work,
+           round(avg(other), 1) AS other
+    FROM summary GROUP BY working, sex, age ORDER BY working, sex, age
+"""
+
+RESPONDENT_TIME_SUMMARY_SQL = f"""
+    WITH {SUMMARY_CTE}
+    SELECT tucaseid, working, sex, age, primary_needs, work, other FROM summary
+"""
+
+WEIGHTED_COHORT_AVERAGES_SQL = f"""
+    WITH {SUMMARY_CTE},
+    once AS (SELECT * FROM summary QUALIFY row_number() OVER (PARTITION BY tucaseid) = 1)
+    SELECT working, sex, age,
+           sum(tufnwgtp * primary_needs) / sum(tufnwgtp) FILTER (WHERE primary_needs IS NOT NULL) AS primary_needs,
+           sum(tufnwgtp * work) / sum(tufnwgtp) FILTER (WHERE work IS NOT NULL) AS work,
+           sum(tufnwgtp * other) / sum(tufnwgtp) FILTER (WHERE other IS NOT NULL) AS other,
+           sum(tufnwgtp) AS total_weight
+    FROM once GROUP BY working, sex, age
+"""

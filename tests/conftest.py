@@ -52,9 +52,9 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
 def normal(value):
     """A comparable form of one cell: floats rounded, times as naive UTC, lists as tuples."""
     if isinstance(value, float):
-        return round(value, 9)
+        return float(f"{value:.12g}")
     if isinstance(value, decimal.Decimal):
-        return int(value) if value == int(value) else round(float(value), 9)
+        return int(value) if value == int(value) else float(f"{float(value):.12g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

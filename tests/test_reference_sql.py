@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import articles, files, passwords, postings, users
+from quarry.plans import articles, clusters, files, passwords, postings, survey, users
 from tests.conftest import assert_same, duck_views
 
 CASES = [
@@ -48,6 +48,12 @@ CASES = [
     (files.file_word_counts, files.FILE_WORD_COUNTS_SQL, False),
     (files.corpus_tokens, files.CORPUS_TOKENS_SQL, False),
     (files.word_counts_filtered, files.WORD_COUNTS_FILTERED_SQL, False),
+    (survey.time_use_by_life_period, survey.TIME_USE_BY_LIFE_PERIOD_SQL, True),
+    (survey.time_use_by_life_period_sql, survey.TIME_USE_BY_LIFE_PERIOD_SQL, True),
+    (survey.time_use_typed, survey.TIME_USE_BY_LIFE_PERIOD_SQL, True),
+    (survey.respondent_time_summary, survey.RESPONDENT_TIME_SUMMARY_SQL, False),
+    (survey.weighted_cohort_averages, survey.WEIGHTED_COHORT_AVERAGES_SQL, False),
+    (clusters.seed_centres_stratified, postings.SEED_CENTRES_STRATIFIED_SQL, False),
 ]
 
 
