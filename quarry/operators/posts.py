@@ -40,6 +40,45 @@ def question_answer_pairs(current: DataFrame) -> DataFrame:
     return q.join(a, "question_id").select("question_id", "question_score", "tag", "answer_id", "answer_score")
 
 
+def by_question(current: DataFrame) -> DataFrame:
+    """One pass over current postings grouped by question key (a question's id, an answer's parent).
+
+    Per key: whether a question has that id, its tag and score, and the number and
+    best score of the answers pointing to it.  This replaces a self-join of
+    questions to answers with one aggregation, so the feed is read and shuffled
+    once, and the partial aggregation folds a hot question's answers inside each
+    task before the shuffle.
+    """
+    return _keyed(current).groupBy("question_id").agg(*_question_aggregates()).select(
+        "question_id", "n_questions", F.get(F.col("_tags"), 0).alias("tag"), "question_score", "n_answers", "high_score"
+    )
+
+
+def _keyed(current: DataFrame) -> DataFrame:
+    is_q = F.col("posting_type") == QUESTION
+    keyed = current.where(F.col("posting_type").isin(QUESTION, ANSWER)).select(
+        F.when(is_q, F.col("id")).otherwise(F.col("parent_id")).alias("question_id"),
+        is_q.alias("_q"),
+        F.when(is_q, F.col("tag")).alias("_tag"),
+        "id",
+        "score",
+    )
+    return keyed.where(F.col("question_id").isNotNull())
+
+
+def _question_aggregates() -> list:
+    # The question's tag is gathered with collect_list (it skips the answers' nulls,
+    # so the list holds at most one tag); a typed aggregate keeps the whole
+    # aggregation hash-based instead of sort-based.
+    return [
+        F.count_if("_q").alias("n_questions"),
+        F.collect_list("_tag").alias("_tags"),
+        F.max(F.when(F.col("_q"), F.col("score"))).alias("question_score"),
+        F.count_if(~F.col("_q")).alias("n_answers"),
+        F.max(F.when(~F.col("_q"), F.col("score"))).alias("high_score"),
+    ]
+
+
 def answer_stats(current: DataFrame) -> DataFrame:
     """Per parent id: number of answers and their highest score (computed before any join)."""
     return (
@@ -52,25 +91,23 @@ def answer_stats(current: DataFrame) -> DataFrame:
 
 def question_high_scores(current: DataFrame) -> DataFrame:
     """Each answered question with the true maximum of its answer scores (no floor at 0)."""
-    q = questions(current).select(F.col("id").alias("question_id"), "tag", F.col("score").alias("question_score"))
-    return q.join(answer_stats(current), "question_id").select("question_id", "tag", "question_score", "high_score")
+    keyed = by_question(current).where((F.col("n_questions") > 0) & (F.col("n_answers") > 0))
+    return keyed.select("question_id", "tag", "question_score", "high_score")
 
 
 def question_answer_groups(current: DataFrame) -> DataFrame:
     """Each answered question with its answers as parallel arrays sorted by answer id.
 
-    Answers are gathered per parent id before the join (partial collection per
-    task), then attached to the question row.
+    One aggregation by question key gathers the answers (partially, per task) and
+    the question's tag together; no join is needed.
     """
-    a = answers(current).where(F.col("parent_id").isNotNull())
-    grouped = a.groupBy(F.col("parent_id").alias("question_id")).agg(
-        F.count(F.lit(1)).alias("n_answers"),
-        F.array_sort(F.collect_list(F.struct(F.col("id").alias("i"), F.col("score").alias("s")))).alias("_a"),
+    answer = F.when(~F.col("_q"), F.struct(F.col("id").alias("i"), F.col("score").alias("s")))
+    grouped = _keyed(current).groupBy("question_id").agg(
+        *_question_aggregates(), F.array_sort(F.collect_list(answer)).alias("_a")
     )
-    q = questions(current).select(F.col("id").alias("question_id"), "tag")
-    return q.join(grouped, "question_id").select(
+    return grouped.where((F.col("n_questions") > 0) & (F.col("n_answers") > 0)).select(
         "question_id",
-        "tag",
+        F.get(F.col("_tags"), 0).alias("tag"),
         "n_answers",
         F.col("_a.i").alias("answer_ids"),
         F.col("_a.s").alias("answer_scores"),
@@ -112,11 +149,9 @@ def distinct_points(vectors: DataFrame) -> DataFrame:
 
 def unanswered_by_tag(current: DataFrame) -> DataFrame:
     """Per tag (null included): unanswered questions and all questions."""
-    answered = answer_stats(current).select("question_id", F.lit(True).alias("_answered"))
-    q = questions(current).select(F.col("id").alias("question_id"), "tag")
-    flagged = q.join(answered, "question_id", "left")
-    counts = flagged.groupBy("tag").agg(
-        F.count_if(F.col("_answered").isNull()).alias("n_questions"),
+    keyed = by_question(current).where(F.col("n_questions") > 0)
+    counts = keyed.groupBy("tag").agg(
+        F.count_if(F.col("n_answers") == 0).alias("n_questions"),
         F.count(F.lit(1)).alias("n_total"),
     )
     return counts.where(F.col("n_questions") > 0)
@@ -148,13 +183,11 @@ def orphan_links(current: DataFrame) -> DataFrame:
 
 def tag_answer_stats(current: DataFrame, vocab: DataFrame, name: str = "name", index: str = "lang_index") -> DataFrame:
     """Per vocabulary term: questions tagged with it, answered ones, their answers and high scores."""
-    stats = answer_stats(current)
-    q = questions(current).select(F.col("id").alias("question_id"), "tag")
-    tagged = q.join(stats, "question_id", "left")
+    tagged = by_question(current).where(F.col("n_questions") > 0)
     per_tag = tagged.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_questions"),
-        F.count("n_answers").alias("n_answered"),
-        F.coalesce(F.sum("n_answers"), F.lit(0)).alias("n_answers"),
+        F.count_if(F.col("n_answers") > 0).alias("n_answered"),
+        F.sum("n_answers").alias("n_answers"),
         F.avg("high_score").alias("mean_high"),
         F.max("high_score").alias("best_high"),
     )

@@ -30,34 +30,44 @@ POSTING_COLUMNS = [f.name for f in POSTING_SCHEMA.fields]
 QUESTION, ANSWER = 1, 2
 
 
-def _optional_long(field: Column) -> tuple[Column, Column]:
-    """(is valid, value) of a field that may be empty."""
-    value = strict_long(field)
-    return (field == "") | value.isNotNull(), F.when(field != "", value)
+# A line whose first five fields have the shape of a good posting; anything may follow.
+LINE_PATTERN = r"\A-?[0-9]+,-?[0-9]+,(-?[0-9]+)?,(-?[0-9]+)?,-?[0-9]+(,.*)?\z"
 
 
 def parse_postings(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Every line with ``ok`` and the six typed fields (all null on a bad line)."""
-    fields = F.split(F.regexp_replace(F.col(value), r",+\z", ""), ",")
-    f = [F.get(fields, i) for i in range(6)]
-    ptype, pid, score = strict_long(f[0]), strict_long(f[1]), strict_long(f[4])
-    acc_ok, acc = _optional_long(f[2])
-    par_ok, par = _optional_long(f[3])
-    ok = (
-        (F.size(fields) >= 5)
-        & ptype.isNotNull()
-        & pid.isNotNull()
-        & score.isNotNull()
-        & acc_ok
-        & par_ok
+    """Every line with ``ok`` and the six typed fields (all null on a bad line).
+
+    One regex checks the shape of the whole line; the numeric fields are then cast
+    with ``try_cast`` only on lines of the right shape, so the only remaining way to
+    fail is a value beyond 64 bits.  Dropping trailing empty fields never changes
+    the outcome: a good line needs a non-empty score in field 5, and an empty sixth
+    field is no tag either way, so the line is split at most 7 ways.
+    """
+    v = F.col(value)
+    shaped = lines.select(*keep, v.rlike(LINE_PATTERN).alias("_shape"), F.split(v, ",", 7).alias("_f"))
+    typed = shaped.select(
+        *keep,
+        "_shape",
+        *[F.when(F.col("_shape"), F.get(F.col("_f"), i).try_cast("bigint")).alias(f"_v{i}") for i in range(5)],
+        F.when(F.col("_shape"), F.nullif(F.get(F.col("_f"), 5), F.lit(""))).alias("_tag"),
+        F.when(F.col("_shape"), F.get(F.col("_f"), 2) == "").alias("_e2"),
+        F.when(F.col("_shape"), F.get(F.col("_f"), 3) == "").alias("_e3"),
+    )
+    ok = F.coalesce(
+        F.col("_shape")
+        & F.col("_v0").isNotNull()
+        & F.col("_v1").isNotNull()
+        & F.col("_v4").isNotNull()
+        & (F.col("_e2") | F.col("_v2").isNotNull())
+        & (F.col("_e3") | F.col("_v3").isNotNull()),
+        F.lit(False),
     )
-    ok = F.coalesce(ok, F.lit(False))
-    tag = F.when(F.size(fields) >= 6, F.nullif(f[5], F.lit("")))
-    parsed = [ptype.try_cast("int"), pid, acc, par, score, tag]
-    return lines.select(
+    flagged = typed.select("*", ok.alias("ok"))
+    parsed = [F.col("_v0").try_cast("int"), F.col("_v1"), F.col("_v2"), F.col("_v3"), F.col("_v4"), F.col("_tag")]
+    return flagged.select(
         *keep,
-        ok.alias("ok"),
-        *[F.when(ok, c).alias(name) for c, name in zip(parsed, POSTING_COLUMNS)],
+        "ok",
+        *[F.when(F.col("ok"), c).alias(name) for c, name in zip(parsed, POSTING_COLUMNS)],
     )
 
 

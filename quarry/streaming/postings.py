@@ -50,9 +50,9 @@ def upsert_landed_files(spark: SparkSession, lines: DataFrame, table_dir: str,
         commit = last_commit(spark, table_dir)
         marker = commit["marker"] if commit else None
         pending = lines if marker is None else lines.where(F.col("file_name") > F.lit(marker))
-        names = pending.select("file_name").distinct().orderBy("file_name")
+        names = pending.select("file_name")
         if max_files_per_batch is not None:
-            names = names.limit(max_files_per_batch)
+            names = names.distinct().orderBy("file_name").limit(max_files_per_batch)
         upper = names.agg(F.max("file_name").alias("m")).collect()[0]["m"]
         if upper is None:
             return current_table(spark, table_dir)
