@@ -114,6 +114,41 @@ def demographics(df: DataFrame) -> list[Column]:
     ]
 
 
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def balanced_sum_sql(terms: Sequence[str], empty: str = "0") -> str:
+    """SQL text adding ``terms`` as a balanced tree of ``+`` (shallow, so wide sums analyse quickly)."""
+    parts = list(terms)
+    if not parts:
+        return empty
+    while len(parts) > 1:
+        paired = [f"({parts[i]} + {parts[i + 1]})" for i in range(0, len(parts) - 1, 2)]
+        if len(parts) % 2:
+            paired.append(parts[-1])
+        parts = paired
+    return parts[0]
+
+
+def _exact_sql(df: DataFrame, name: str) -> str:
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
+        return f"CAST({quote(name)} AS BIGINT)"
+    return quote(name)
+
+
+def hours_sql(df: DataFrame, columns: Sequence[str]) -> str:
+    """SQL text of a class's hours: the sum of its columns / 60.0 (null if any cell is null)."""
+    return f"({balanced_sum_sql([_exact_sql(df, c) for c in columns])}) / 60.0D"
+
+
+WORKING_SQL = "CASE WHEN telfs IS NULL THEN NULL WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END"
+SEX_SQL = "CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END"
+AGE_SQL = "CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23 AND 55 THEN 'active' ELSE 'elder' END"
+DEMOGRAPHICS_SQL = [f"{WORKING_SQL} AS working", f"{SEX_SQL} AS sex", f"{AGE_SQL} AS age"]
+
+
 def _exact(df: DataFrame, name: str) -> Column:
     """Integral columns widened to bigint so that long sums cannot overflow."""
     dtype = df.schema[name].dataType
@@ -128,13 +163,17 @@ def hours(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def summarize_respondents(df: DataFrame, classes: dict[str, list[str]], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Buckets and class hours for each row in the labour-force scope (``telfs <= 4``)."""
-    return df.where(F.col("telfs") <= 4).select(
-        *keep,
-        *demographics(df),
-        hours(df, classes["primary"]).alias("primary_needs"),
-        hours(df, classes["work"]).alias("work"),
-        hours(df, classes["other"]).alias("other"),
+    """Buckets and class hours for each row in the labour-force scope (``telfs <= 4``).
+
+    The wide sums are handed to Spark as SQL text in one call, which keeps building
+    the plan cheap however many columns a class has.
+    """
+    return df.where(F.col("telfs") <= 4).selectExpr(
+        *[quote(k) for k in keep],
+        *DEMOGRAPHICS_SQL,
+        f"{hours_sql(df, classes['primary'])} AS primary_needs",
+        f"{hours_sql(df, classes['work'])} AS work",
+        f"{hours_sql(df, classes['other'])} AS other",
     )
 
 
@@ -207,15 +246,18 @@ def major_groups(names: Sequence[str]) -> dict[str, list[str]]:
 def cohort_activity_profile(df: DataFrame, key: str = "tucaseid") -> DataFrame:
     """Mean minutes per respondent of each major group, per cohort.
 
-    Sums are formed per respondent in the wide row, averaged per cohort in one
-    aggregation, and only the small cohort-by-group result is turned into rows.
+    Sums are formed per respondent in the wide row, repeated respondents are
+    dropped on that narrow projection, the cohort means come from one aggregation,
+    and only the small cohort-by-group result is turned into rows.
     """
     groups = major_groups(df.columns)
-    scoped = one_per_respondent(df.where(F.col("telfs") <= 4), key)
-    sums = [balanced_sum([F.coalesce(_exact(df, c), F.lit(0)) for c in cols], empty=0).alias(f"m_{m}")
-            for m, cols in groups.items()]
-    wide = scoped.select(*demographics(scoped), *sums)
-    per_cohort = wide.groupBy(*COHORT).agg(
+    sums = [
+        f"{balanced_sum_sql([f'coalesce({_exact_sql(df, c)}, 0)' for c in cols])} AS {quote('m_' + m)}"
+        for m, cols in groups.items()
+    ]
+    narrow = df.where(F.col("telfs") <= 4).selectExpr(quote(key), *DEMOGRAPHICS_SQL, *sums)
+    once = one_per_respondent(narrow, key)
+    per_cohort = once.groupBy(*COHORT).agg(
         F.count(F.lit(1)).alias("n_respondents"), *[F.avg(f"m_{m}").alias(f"m_{m}") for m in groups]
     )
     stacked = per_cohort.unpivot([*COHORT, "n_respondents"], [f"m_{m}" for m in groups], "major", "avg_minutes")
@@ -238,18 +280,20 @@ MINUTES_RANGE = (0, 1440)
 
 
 def quality_report(df: DataFrame, key: str = "tucaseid") -> DataFrame:
-    """Null cells and out-of-range values per column, plus the number of repeated keys."""
-    aggs = []
-    for name in df.columns:
+    """Null cells and out-of-range values per column, plus the number of repeated keys.
+
+    All per-column counts come from one global aggregation (a single scan), written
+    as SQL text; the one wide result row is then stacked into one row per column.
+    """
+    aggs, stacked = [], []
+    for i, name in enumerate(df.columns):
         rng = VALID_RANGES.get(name) or (MINUTES_RANGE if is_activity(name) else None)
-        invalid = F.count_if(~F.col(name).between(*rng)) if rng else F.lit(0).cast("bigint")
-        aggs += [F.count_if(F.col(name).isNull()).alias(f"n_{name}"), invalid.alias(f"i_{name}")]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(f"n_{n}").alias("n_null"), F.col(f"i_{n}").alias("n_invalid"))
-        for n in df.columns
-    ])).alias("r")
-    per_column = wide.select(rows).select("r.*")
+        invalid = f"count_if(NOT ({quote(name)} BETWEEN {rng[0]} AND {rng[1]}))" if rng else "CAST(0 AS BIGINT)"
+        aggs += [f"count_if({quote(name)} IS NULL) AS n_{i}", f"{invalid} AS i_{i}"]
+        literal = "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        stacked.append(f"{literal}, n_{i}, i_{i}")
+    wide = df.selectExpr(*aggs)
+    per_column = wide.selectExpr(f"stack({len(df.columns)}, {', '.join(stacked)}) AS (column_name, n_null, n_invalid)")
     repeated = df.agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("n_invalid")).select(
         F.lit("_repeated_tucaseid").alias("column_name"), F.lit(0).cast("bigint").alias("n_null"), "n_invalid"
     )

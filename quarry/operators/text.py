@@ -73,16 +73,24 @@ def top_k(counts: DataFrame, k: int, key: str, n: str = "n") -> DataFrame:
 
 
 def ngram_counts_by_length(lines: DataFrame, lengths: Iterable[int], value: str = "value") -> DataFrame:
-    """(n_len, ngram, n) for several gram lengths from a single scan of the lines."""
-    letters = letters_only(F.col(value))
-    def tagged(n: int) -> Column:
-        return F.transform(char_ngrams(letters, n), lambda g: F.struct(F.lit(n).alias("n_len"), g.alias("ngram")))
-
-    per_length = [tagged(n) for n in lengths]
-    grams = lines.select(F.explode(F.flatten(F.array(*per_length))).alias("g"))
-    return grams.groupBy(F.col("g.n_len").alias("n_len"), F.col("g.ngram").alias("ngram")).agg(
-        F.count(F.lit(1)).alias("n")
+    """(n_len, ngram, n) for a contiguous range of gram lengths from a single scan.
+
+    At each position the longest window (up to the largest length) is taken once;
+    every shorter gram starting there is a prefix of it.  Two generators (windows,
+    then prefix lengths) replace one regex pass per length, and both stay inside
+    generated code.
+    """
+    ns = sorted(set(lengths))
+    if not ns or ns != list(range(ns[0], ns[-1] + 1)) or ns[0] < 1:
+        raise ValueError("lengths must be a contiguous range of positive integers")
+    lo, hi = ns[0], ns[-1]
+    windows = lines.select(
+        F.explode(F.regexp_extract_all(letters_only(F.col(value)), F.lit(f"(?=(.{{{lo},{hi}}}))"), 1)).alias("w")
+    )
+    grams = windows.select(F.explode(F.sequence(F.lit(lo), F.length("w"))).alias("n_len"), "w").select(
+        F.col("n_len").cast("int").alias("n_len"), F.expr("substring(w, 1, n_len)").alias("ngram")
     )
+    return grams.groupBy("n_len", "ngram").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_k_per_group(counts: DataFrame, k: int, group: str, key: str, n: str = "n") -> DataFrame:

@@ -44,8 +44,8 @@ def respondent_activity_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def respondent_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.one_per_respondent(_survey(spark, folder).select("tucaseid", "telfs", "tesex", "teage"))
-    return df.select("tucaseid", *S.demographics(df))
+    df = _survey(spark, folder).select("tucaseid", "telfs", "tesex", "teage")
+    return S.one_per_respondent(df.selectExpr("tucaseid", *S.DEMOGRAPHICS_SQL))
 
 
 def respondent_time_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +57,8 @@ def cohort_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_cohort_averages(spark: SparkSession, folder: str) -> DataFrame:
-    df = _survey(spark, folder)
-    summary = _summary(S.one_per_respondent(df), keep=("tufnwgtp",))
-    return S.weighted_cohort_averages(summary)
+    summary = _summary(_survey(spark, folder), keep=("tucaseid", "tufnwgtp"))
+    return S.weighted_cohort_averages(S.one_per_respondent(summary))
 
 
 def survey_quality_report(spark: SparkSession, folder: str) -> DataFrame:
