@@ -80,7 +80,7 @@ def scan_text_glob(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
     qualified, files = list_files(spark, root, glob)
     if not files:
         return spark.createDataFrame([], "path string, line_no int, value string")
-    whole = spark.read.option("wholetext", True).text(files).select(
+    whole = spark.read.text(files, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value")
     )
     # A final newline ends the last line rather than starting an empty one.
