@@ -73,25 +73,22 @@ def collect_centres(centres: DataFrame) -> list[Centre]:
     return [Centre(int(r["cluster_id"]), int(r["x"]), int(r["y"])) for r in centres.orderBy("cluster_id").collect()]
 
 
-def nearest(centres: list[Centre], x: Column | None = None, y: Column | None = None) -> Column:
-    """struct(dist decimal, cluster_id) of the nearest centre; the lowest cluster_id wins a tie."""
+def nearest(centres: list[Centre], x: str = "x", y: str = "y") -> Column:
+    """struct(dist decimal, cluster_id) of the nearest centre; the lowest cluster_id wins a tie.
+
+    Written as one ``least`` over k struct(distance, id) values, handed to Spark as
+    SQL text: it compiles into generated code (no per-row higher-order function)
+    and builds in a single call however large k is.
+    """
     if not centres:
         raise ValueError("at least one centre is needed")
-    x = F.col("x") if x is None else x
-    y = F.col("y") if y is None else y
-    lit_centres = F.array(
-        *[F.struct(F.lit(c.cluster_id).alias("c"), F.lit(c.x).cast(EXACT).alias("cx"),
-                   F.lit(c.y).cast(EXACT).alias("cy")) for c in centres]
-    )
-    px, py = x.cast(EXACT), y.cast(EXACT)
-    dists = F.transform(
-        lit_centres,
-        lambda c: F.struct(
-            ((px - c["cx"]) * (px - c["cx"]) + (py - c["cy"]) * (py - c["cy"])).cast(EXACT).alias("dist"),
-            c["c"].alias("cluster_id"),
-        ),
-    )
-    return F.array_min(dists)
+    px, py = f"CAST(`{x}` AS {EXACT})", f"CAST(`{y}` AS {EXACT})"
+    parts = [
+        f"named_struct('dist', CAST(({px} - ({c.x}BD)) * ({px} - ({c.x}BD)) + ({py} - ({c.y}BD)) * ({py} - ({c.y}BD))"
+        f" AS {EXACT}), 'cluster_id', {c.cluster_id})"
+        for c in centres
+    ]
+    return F.expr(parts[0] if len(parts) == 1 else f"least({', '.join(parts)})")
 
 
 def assign_nearest(df: DataFrame, centres: list[Centre], keep: tuple[str, ...] | None = None) -> DataFrame:

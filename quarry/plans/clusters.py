@@ -117,11 +117,12 @@ def post_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "post_cluster_report")
     lines = table(spark, folder, "posting_lines")
     write_table(bad_posting_lines(lines), f"{out}/quarantine")
-    current = current_postings(lines)
-    scored = posts.question_high_scores(current)
+    # One pass over the feed: the per-question best scores are small and checkpointed,
+    # and every later stage (counts, vectors, points) starts from them.
+    scored = reliable_checkpoint(posts.question_high_scores(current_postings(lines)))
     vectors = posts.encode_vectors(scored, _vocab(spark, folder), SPREAD)
     points = reliable_checkpoint(posts.distinct_points(vectors))
-    counts = points.agg(F.sum("w").alias("vectors")).crossJoin(scored.agg(F.count(F.lit(1)).alias("scored")))
+    counts = scored.agg(F.count(F.lit(1)).alias("scored")).crossJoin(points.agg(F.sum("w").alias("vectors")))
     write_table(
         counts.select(F.col("scored").alias("grouped"), "scored", F.col("vectors").cast("bigint").alias("vectors")),
         f"{out}/stage_counts",

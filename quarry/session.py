@@ -36,7 +36,7 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str =
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "16g")
         .config("spark.ui.showConsoleProgress", "false")
     )
     if checkpoint_dir:
