@@ -8,7 +8,7 @@ when absent or empty; later fields are ignored.  Any other line is bad.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,11 +83,14 @@ def bad_posting_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "fil
 def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
     """One row per ``key``: the payload of the row with the greatest ``order`` tuple.
 
-    ``max_by`` is a partial aggregate, so each task keeps one candidate per key
-    before the shuffle and repeated keys never pile up in one task.
+    A first-row filter over a window keyed by ``key`` plans as a window group
+    limit: each task keeps one row per key before the shuffle, and the rest is a
+    generated sort.  (Keys here are nearly unique ids, so this beats ``max_by``,
+    whose struct buffers force an interpreted sort aggregate.)
     """
-    best = F.max_by(F.struct(*payload), F.struct(*order))
-    return df.groupBy(key).agg(best.alias("_best")).select(key, *[F.col(f"_best.{c}").alias(c) for c in payload if c != key])
+    w = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order])
+    ranked = df.withColumn("_latest", F.row_number().over(w))
+    return ranked.where(F.col("_latest") == 1).select(key, *[c for c in payload if c != key])
 
 
 def current_postings(lines: DataFrame) -> DataFrame:
