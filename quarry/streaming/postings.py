@@ -8,10 +8,11 @@ repeated id never gathers in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.postings import POSTING_COLUMNS, bad_posting_lines, good_postings, latest_per_key
+from quarry.sources.postings import POSTING_COLUMNS, bad_posting_lines, good_postings, latest_per_key, parse_postings
 from quarry.streaming.snapshots import commit_version, last_commit, read_version
 
 TABLE_SCHEMA = (
@@ -23,7 +24,12 @@ QUARANTINE_COLUMNS = ("line_id", "file_name", "landed_at", "value")
 
 def merge_postings(previous: DataFrame, lines: DataFrame) -> DataFrame:
     """The current postings after applying ``lines`` on top of ``previous``."""
-    good = good_postings(lines, keep=("line_id", "landed_at")).withColumnRenamed("line_id", "last_line_id")
+    return merge_parsed(previous, good_postings(lines, keep=("line_id", "landed_at")))
+
+
+def merge_parsed(previous: DataFrame, good: DataFrame) -> DataFrame:
+    """Like ``merge_postings`` for lines already parsed (good lines with line_id and landed_at)."""
+    good = good.withColumnRenamed("line_id", "last_line_id")
     stacked = previous.select(*POSTING_COLUMNS, "last_line_id", "landed_at").unionByName(
         good.select(*POSTING_COLUMNS, "last_line_id", "landed_at")
     )
@@ -49,20 +55,27 @@ def upsert_landed_files(spark: SparkSession, lines: DataFrame, table_dir: str,
     while True:
         commit = last_commit(spark, table_dir)
         marker = commit["marker"] if commit else None
-        pending = lines if marker is None else lines.where(F.col("file_name") > F.lit(marker))
-        names = pending.select("file_name")
+        batch = lines if marker is None else lines.where(F.col("file_name") > F.lit(marker))
         if max_files_per_batch is not None:
-            names = names.distinct().orderBy("file_name").limit(max_files_per_batch)
-        upper = names.agg(F.max("file_name").alias("m")).collect()[0]["m"]
-        if upper is None:
-            return current_table(spark, table_dir)
-        batch = pending.where(F.col("file_name") <= F.lit(upper))
-        version = (commit["version"] if commit else 0) + 1
-        bad_posting_lines(batch, keep=QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
-            f"{table_dir}/quarantine/{version:08d}"
-        )
-        merged = merge_postings(read_version(spark, commit, TABLE_SCHEMA), batch)
-        commit_version(spark, table_dir, merged, version, upper)
+            names = batch.select("file_name").distinct().orderBy("file_name").limit(max_files_per_batch)
+            upper = names.agg(F.max("file_name").alias("m")).collect()[0]["m"]
+            if upper is None:
+                return current_table(spark, table_dir)
+            batch = batch.where(F.col("file_name") <= F.lit(upper))
+        # Parse the batch once; the marker, the quarantine and the merge all read it.
+        parsed = parse_postings(batch, keep=QUARANTINE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            upper = parsed.agg(F.max("file_name").alias("m")).collect()[0]["m"]
+            if upper is None:
+                return current_table(spark, table_dir)
+            version = (commit["version"] if commit else 0) + 1
+            parsed.where(~F.col("ok")).select(*QUARANTINE_COLUMNS, F.lit("unparseable posting line").alias("reason")) \
+                .write.mode("errorifexists").parquet(f"{table_dir}/quarantine/{version:08d}")
+            good = parsed.where(F.col("ok")).select("line_id", "landed_at", *POSTING_COLUMNS)
+            merged = merge_parsed(read_version(spark, commit, TABLE_SCHEMA), good)
+            commit_version(spark, table_dir, merged, version, upper)
+        finally:
+            parsed.unpersist()
         if max_files_per_batch is None:
             return current_table(spark, table_dir)
 
