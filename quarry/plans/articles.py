@@ -189,3 +189,5 @@ ARTICLE_TOP_NGRAMS_SQL = f"""
     SELECT CAST(row_number() OVER (ORDER BY n DESC, ngram) AS INTEGER) AS rank, ngram, n
     FROM counts ORDER BY n DESC, ngram LIMIT 50
 """
+
+TERM_DOC_COUNTS_SQL = f"WITH {ARTICLES_CTE} SELECT name, count(*) AS n_docs FROM pairs GROUP BY name"
