@@ -122,11 +122,13 @@ def post_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     scored = reliable_checkpoint(posts.question_high_scores(current_postings(lines)))
     vectors = posts.encode_vectors(scored, _vocab(spark, folder), SPREAD)
     points = reliable_checkpoint(posts.distinct_points(vectors))
-    counts = scored.agg(F.count(F.lit(1)).alias("scored")).crossJoin(points.agg(F.sum("w").alias("vectors")))
-    write_table(
-        counts.select(F.col("scored").alias("grouped"), "scored", F.col("vectors").cast("bigint").alias("vectors")),
-        f"{out}/stage_counts",
+    n_scored = scored.agg(F.count(F.lit(1)).alias("n"))
+    counts = (
+        n_scored.select(F.lit("grouped").alias("stage"), "n")
+        .unionByName(n_scored.select(F.lit("scored").alias("stage"), "n"))
+        .unionByName(points.agg(F.sum("w").cast("bigint").alias("n")).select(F.lit("vectors").alias("stage"), "n"))
     )
+    write_table(counts, f"{out}/stage_counts")
     centres = K.collect_centres(_stratified_seeds(spark, folder, points))
     run = K.kmeans(points, centres, ETA, MAX_ITERATIONS)
     summary = K.cluster_summary(K.assign_nearest(points, run.centres), _vocab(spark, folder), SPREAD)

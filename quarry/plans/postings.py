@@ -78,23 +78,35 @@ def distinct_question_vectors(spark: SparkSession, folder: str, spread: int = 50
 
 
 def post_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of each stage of the clustering job, as one plan over shared inputs."""
+    """Row counts of each stage of the clustering job, from three passes over the feed.
+
+    One pass counts lines and bad lines, one counts current postings, and one
+    aggregation by question key counts grouped, scored and vector rows together.
+    """
     lines = _lines(spark, folder)
+    parse = parse_postings(lines).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("ok")).alias("bad_lines")
+    )
     current = current_postings(lines)
-    scored = posts.question_high_scores(current)
-    stages = [
-        ("lines", lines),
-        ("bad_lines", bad_posting_lines(lines)),
-        ("current_postings", current),
-        ("grouped", scored),
-        ("scored", scored),
-        ("vectors", posts.encode_vectors(scored, _languages(spark, folder))),
-    ]
-    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), "n") for name, df in stages]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    n_current = current.agg(F.count(F.lit(1)).alias("current_postings"))
+    names = [r["name"] for r in _languages(spark, folder).select("name").distinct().collect()
+             if r["name"] is not None]
+    keyed = posts.by_question(current).where((F.col("n_questions") > 0) & (F.col("n_answers") > 0))
+    answered = keyed.agg(
+        F.count(F.lit(1)).alias("grouped"),
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if(F.col("tag").isin(names) if names else F.lit(False)).alias("vectors"),
+    )
+    def rows(df: DataFrame, stages: list[str]) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("n")) for s in stages
+        ])).alias("r")).select("r.*")
+
+    return (
+        rows(parse, ["lines", "bad_lines"])
+        .unionByName(rows(n_current, ["current_postings"]))
+        .unionByName(rows(answered, ["grouped", "scored", "vectors"]))
+    )
 
 
 def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
