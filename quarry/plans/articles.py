@@ -111,7 +111,7 @@ def article_top_ngrams(spark: SparkSession, folder: str, n: int = 10, k: int = 5
     return text.top_k(counts, k, "ngram").select("rank", "ngram", "n")
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the tests.
+# Check SQL (DuckDB, over views named after the tables): the same results, stated in SQL, for the tests.
 ARTICLES_CTE = """
     parsed AS (SELECT line_id, value, instr(value, '</title><text>') AS p FROM article_lines),
     articles AS (

@@ -46,7 +46,7 @@ def glob_word_count_lines(lines: DataFrame, glob: str = "*.txt") -> DataFrame:
     return text.most_frequent_first(text.word_counts(matching_lines(lines, glob)))
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the tests.
+# Check SQL (DuckDB, over views named after the tables): the same results, stated in SQL, for the tests.
 TXT_FILES_CTE = """
     named AS (SELECT *, regexp_extract(path, '[^/]*$') AS fname FROM corpus_files),
     txt AS (SELECT * FROM named

@@ -62,7 +62,7 @@ def approx_distinct_passwords(spark: SparkSession, folder: str) -> DataFrame:
     return estimate(words, "word_list").unionByName(estimate(stored, "user_passwords"))
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the tests.
+# Check SQL (DuckDB, over views named after the tables): the same results, stated in SQL, for the tests.
 PASSWORD_NGRAM_COUNTS_SQL = """
     WITH letters AS (SELECT regexp_replace(lower(value), '[^a-z]', '', 'g') AS s FROM password_lines),
     grams AS (SELECT substring(s, i, 10) AS ngram FROM letters, range(1, length(s) - 8) t(i) WHERE length(s) >= 10)

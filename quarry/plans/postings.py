@@ -141,7 +141,7 @@ def bad_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(bad_posting_lines(_lines(spark, folder)), f"{run_folder(spark, 'posting_quarantine')}/bad")
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the tests.
+# Check SQL (DuckDB, over views named after the tables): the same results, stated in SQL, for the tests.
 _INT = "(regexp_full_match({f}, '-?[0-9]+') AND try_cast({f} AS BIGINT) IS NOT NULL)"
 POSTINGS_CTE = f"""
     split AS (

@@ -80,7 +80,7 @@ def survey_csv_inferred_types(spark: SparkSession, csv_folder: str) -> DataFrame
     return S.inferred_type_names(df)
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the tests.  Column
+# Check SQL (DuckDB, over views named after the tables): the same results, stated in SQL, for the tests.  Column
 # classes are chosen by name pattern: primary needs, work, and the documented other
 # activities (t18 without its primary and work codes).
 SUMMARY_CTE = """

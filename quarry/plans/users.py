@@ -124,7 +124,7 @@ def email_domain_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("domain", "n_users", "n_pwned", (F.col("n_users") - F.col("n_pwned")).alias("n_safe"))
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the tests.
+# Check SQL (DuckDB, over views named after the tables): the same results, stated in SQL, for the tests.
 CURRENT_PASSWORDS_CTE = """
     known AS (SELECT p.* FROM user_passwords p WHERE p.user_id IN (SELECT user_id FROM user_mails)),
     cur AS (

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, over the same tables."""
+"""Each job against its check SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from quarry.plans import articles, clusters, files, passwords, postings, survey,
 from tests.conftest import assert_same, duck_views
 
 CASES = [
-    # (job, reference SQL, result order matters)
+    # (job, check SQL, result order matters)
     (articles.ingest_article_lines, articles.INGEST_ARTICLE_LINES_SQL, False),
     (articles.term_article_pairs, articles.TERM_ARTICLE_PAIRS_SQL, False),
     (articles.articles_mentioning_term, articles.ARTICLES_MENTIONING_SCALA_SQL, False),
@@ -59,7 +59,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql, ordered):
+def test_job_matches_check_sql(spark, data_root, scale, job, sql, ordered):
     folder = f"{data_root}/{scale}"
     got = job(spark, folder).collect()
     want = duck_views(folder).execute(sql).fetchall()
