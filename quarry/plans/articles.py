@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import nonempty_space_tokens
 from quarry.operators import terms, text
-from quarry.sources.articles import bad_article_lines, good_articles
+from quarry.sources.articles import bad_article_lines, good_articles, parse_articles
 from quarry.sources.storage import run_folder, write_table
 from quarry.sources.tables import table
 
@@ -191,3 +191,16 @@ ARTICLE_TOP_NGRAMS_SQL = f"""
 """
 
 TERM_DOC_COUNTS_SQL = f"WITH {ARTICLES_CTE} SELECT name, count(*) AS n_docs FROM pairs GROUP BY name"
+
+
+def term_rank_by_shard(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking of mentioned terms within each dump shard file, to see how stable it is.
+
+    One row per (shard, term) with at least one mentioning article; rank is the
+    1-based position within the shard by article count, ties by term.
+    """
+    arts = parse_articles(table(spark, folder, "article_lines"), keep=("line_id", "file_name")).where("ok")
+    mentions = terms.term_mentions(arts, _languages(spark, folder), key="file_name")
+    counts = mentions.groupBy("file_name", "name").agg(F.count(F.lit(1)).alias("n_docs"))
+    w = Window.partitionBy("file_name").orderBy(F.desc("n_docs"), F.asc("name"))
+    return counts.select("file_name", "name", "n_docs", F.row_number().over(w).cast("int").alias("rank"))

@@ -163,3 +163,19 @@ def approx_cluster_median(spark: SparkSession, folder: str) -> DataFrame:
     return assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size"), F.percentile_approx("y", 0.5, 10000).alias("approx_median")
     )
+
+
+def cluster_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per final cluster and language: vectors and their share of the cluster, as a whole percent.
+
+    The full breakdown behind the dominant language: it shows whether a cluster is
+    one language or a mix of several at similar scores.
+    """
+    assigned = _assigned_points(spark, folder)
+    per_x = assigned.groupBy("cluster_id", "x").agg(F.sum("w").cast("bigint").alias("n"))
+    sizes = per_x.groupBy("cluster_id").agg(F.sum("n").alias("size"))
+    names = _vocab(spark, folder).select((F.col("lang_index").cast("bigint") * F.lit(SPREAD)).alias("x"),
+                                         F.col("name").alias("label"))
+    return per_x.join(sizes, "cluster_id").join(names, "x", "left").select(
+        "cluster_id", "label", "n", F.expr("(n * 100) div size").cast("double").alias("percent")
+    )

@@ -80,3 +80,13 @@ def test_centres_and_profile(spark, sf_small, vectors):
     expected.sort(key=lambda r: (-r[4], r[0]))
     report = [tuple(r) for r in clusters.post_cluster_report(spark, sf_small).collect()]
     assert report == expected
+
+
+def test_language_mix_adds_up_to_cluster_sizes(spark, sf_small):
+    mix = clusters.cluster_language_mix(spark, sf_small).collect()
+    sizes = {r["cluster_id"]: r["size"] for r in clusters.cluster_median_score(spark, sf_small).collect()}
+    totals = defaultdict(int)
+    for r in mix:
+        totals[r["cluster_id"]] += r["n"]
+        assert r["label"] is not None
+    assert dict(totals) == sizes

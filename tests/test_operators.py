@@ -242,3 +242,17 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(tuple(r) for r in posts.question_high_scores(current_postings(lines)).collect())
     b = sorted(tuple(r) for r in posts.question_high_scores(current_postings(lines.repartition(7))).collect())
     assert a == b
+
+
+def test_shard_rankings_add_up_to_the_overall_counts(spark, sf_small):
+    from quarry.plans import articles as article_jobs
+
+    per_shard = article_jobs.term_rank_by_shard(spark, sf_small).collect()
+    totals = {}
+    for r in per_shard:
+        totals[r["name"]] = totals.get(r["name"], 0) + r["n_docs"]
+    overall = {r["name"]: r["n_docs"] for r in article_jobs.rank_terms_present(spark, sf_small).collect()}
+    assert totals == overall
+    for shard in {r["file_name"] for r in per_shard}:
+        ranks = sorted(r["rank"] for r in per_shard if r["file_name"] == shard)
+        assert ranks == list(range(1, len(ranks) + 1))
