@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import joins
@@ -59,10 +59,16 @@ def orphan_password_rows(spark: SparkSession, folder: str) -> DataFrame:
 def current_passwords(mails: DataFrame, history: DataFrame) -> DataFrame:
     """One row per existing account with history: the latest (changed_at, then greatest pw) version."""
     known = history.join(mails.select("user_id"), "user_id", "left_semi")
-    latest = F.max_by(F.struct("pw", "changed_at"), F.struct("changed_at", "pw"))
-    return known.groupBy("user_id").agg(
-        latest.alias("_c"), F.count_distinct(F.struct("pw", "changed_at")).alias("n_versions")
-    ).select("user_id", F.col("_c.pw").alias("pw"), F.col("_c.changed_at").alias("changed_at"), "n_versions")
+    # One shuffle by user: the window orders each user's few rows (latest change
+    # first, then the greatest pw, null lowest) and counts their distinct versions.
+    by_user = Window.partitionBy("user_id")
+    latest_first = by_user.orderBy(F.desc("changed_at"), F.desc_nulls_last("pw"))
+    ranked = known.select(
+        "user_id", "pw", "changed_at",
+        F.row_number().over(latest_first).alias("_r"),
+        F.size(F.collect_set(F.struct("pw", "changed_at")).over(by_user)).cast("bigint").alias("n_versions"),
+    )
+    return ranked.where(F.col("_r") == 1).select("user_id", "pw", "changed_at", "n_versions")
 
 
 def upsert_current_passwords(spark: SparkSession, mails: DataFrame, history: DataFrame, table_dir: str) -> DataFrame:
@@ -74,10 +80,13 @@ def upsert_current_passwords(spark: SparkSession, mails: DataFrame, history: Dat
     previous = read_version(spark, commit, CURRENT_SCHEMA)
     incoming = current_passwords(mails, history)
     stacked = previous.unionByName(incoming)
-    merged = stacked.groupBy("user_id").agg(
-        F.max_by(F.struct("pw", "changed_at"), F.struct("changed_at", "pw")).alias("_c"),
-        F.sum("n_versions").alias("n_versions"),
-    ).select("user_id", F.col("_c.pw").alias("pw"), F.col("_c.changed_at").alias("changed_at"), "n_versions")
+    by_user = Window.partitionBy("user_id")
+    ranked = stacked.select(
+        "user_id", "pw", "changed_at",
+        F.row_number().over(by_user.orderBy(F.desc("changed_at"), F.desc_nulls_last("pw"))).alias("_r"),
+        F.sum("n_versions").over(by_user).alias("n_versions"),
+    )
+    merged = ranked.where(F.col("_r") == 1).select("user_id", "pw", "changed_at", "n_versions")
     version = (commit["version"] if commit else 0) + 1
     data = commit_version(spark, table_dir, merged, version, str(version))
     return spark.read.schema(CURRENT_SCHEMA).parquet(data)
