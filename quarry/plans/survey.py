@@ -126,3 +126,26 @@ WEIGHTED_COHORT_AVERAGES_SQL = f"""
            sum(tufnwgtp) AS total_weight
     FROM once GROUP BY working, sex, age
 """
+
+TIME_USE_OTHER_COMPLEMENT_SQL = """
+    WITH r AS (
+        SELECT telfs, tesex, teage,
+               list_value(*COLUMNS('^t(01|03|11|1801|1803)')) AS p,
+               list_value(*COLUMNS('^t(05|1805)')) AS w,
+               list_value(*COLUMNS(lambda c: NOT regexp_matches(c, '^t(01|03|11|1801|1803|05|1805)'))) AS o
+        FROM survey_responses WHERE telfs <= 4
+    ),
+    s AS (
+        SELECT CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+               CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+               CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23 AND 55 THEN 'active'
+                    ELSE 'elder' END AS age,
+               CASE WHEN list_count(p) = len(p) THEN list_sum(p) / 60.0 END AS primary_needs,
+               CASE WHEN list_count(w) = len(w) THEN list_sum(w) / 60.0 END AS work,
+               CASE WHEN list_count(o) = len(o) THEN list_sum(o) / 60.0 END AS other
+        FROM r
+    )
+    SELECT working, sex, age, round(avg(primary_needs), 1) AS primary_needs, round(avg(work), 1) AS work,
+           round(avg(other), 1) AS other
+    FROM s GROUP BY working, sex, age ORDER BY working, sex, age
+"""

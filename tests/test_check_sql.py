@@ -51,6 +51,7 @@ CASES = [
     (survey.time_use_by_life_period, survey.TIME_USE_BY_LIFE_PERIOD_SQL, True),
     (survey.time_use_by_life_period_sql, survey.TIME_USE_BY_LIFE_PERIOD_SQL, True),
     (survey.time_use_typed, survey.TIME_USE_BY_LIFE_PERIOD_SQL, True),
+    (survey.time_use_other_complement, survey.TIME_USE_OTHER_COMPLEMENT_SQL, True),
     (survey.respondent_time_summary, survey.RESPONDENT_TIME_SUMMARY_SQL, False),
     (survey.weighted_cohort_averages, survey.WEIGHTED_COHORT_AVERAGES_SQL, False),
     (clusters.seed_centres_stratified, postings.SEED_CENTRES_STRATIFIED_SQL, False),
