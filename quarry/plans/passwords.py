@@ -79,3 +79,18 @@ DISTINCT_PASSWORD_VALUES_SQL = """
     SELECT value, count(*) AS n_lines FROM password_lines
     WHERE NOT regexp_full_match(value, '\\s*') GROUP BY value
 """
+
+TOP_NGRAMS_BY_LENGTH_SQL = """
+    WITH letters AS (SELECT regexp_replace(lower(value), '[^a-z]', '', 'g') AS s FROM password_lines),
+    grams AS (SELECT CAST(n AS INTEGER) AS n_len, substring(s, i, n) AS ngram
+              FROM letters, range(3, 11) r(n), range(1, length(s) - n + 2) t(i) WHERE length(s) >= n),
+    counts AS (SELECT n_len, ngram, count(*) AS n FROM grams GROUP BY n_len, ngram),
+    ranked AS (SELECT n_len, CAST(row_number() OVER (PARTITION BY n_len ORDER BY n DESC, ngram) AS INTEGER) AS rank,
+                      ngram, n FROM counts)
+    SELECT * FROM ranked WHERE rank <= 20
+"""
+
+PASSWORD_CHAR_COUNTS_SQL = """
+    WITH chars AS (SELECT unnest(string_split(lower(value), '')) AS ch FROM password_lines WHERE value <> '')
+    SELECT ch, count(*) AS n FROM chars GROUP BY ch
+"""

@@ -245,3 +245,26 @@ SEED_CENTRES_STRATIFIED_SQL = f"""
                QUALIFY row_number() OVER (PARTITION BY x ORDER BY md5('42:' || x || ':' || y), y) <= 3)
     SELECT CAST(row_number() OVER (ORDER BY x, y) - 1 AS INTEGER) AS cluster_id, x, y FROM chosen
 """
+
+SPLIT_POSTINGS_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT 'question' AS role, id AS join_key, id, score, tag FROM q
+    UNION ALL
+    SELECT 'answer', parent_id, id, score, tag FROM a
+"""
+
+QUESTION_ANSWER_GROUPS_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT q.id AS question_id, q.tag, count(*) AS n_answers,
+           list(a.id ORDER BY a.id, a.score) AS answer_ids, list(a.score ORDER BY a.id, a.score) AS answer_scores
+    FROM q JOIN a ON a.parent_id = q.id GROUP BY q.id, q.tag
+"""
+
+_FIELD_INT = "CASE WHEN regexp_full_match(f[{i}], '-?[0-9]+') THEN try_cast(f[{i}] AS {t}) END"
+TYPED_ROWS_FROM_FIELDS_SQL = f"""
+    WITH s AS (SELECT line_id, string_split(value, ',') AS f FROM posting_lines)
+    SELECT line_id, {_FIELD_INT.format(i=1, t='INTEGER')} AS posting_type, {_FIELD_INT.format(i=2, t='BIGINT')} AS id,
+           {_FIELD_INT.format(i=3, t='BIGINT')} AS accepted_answer, {_FIELD_INT.format(i=4, t='BIGINT')} AS parent_id,
+           {_FIELD_INT.format(i=5, t='BIGINT')} AS score, nullif(f[6], '') AS tag
+    FROM s
+"""

@@ -149,3 +149,24 @@ TIME_USE_OTHER_COMPLEMENT_SQL = """
            round(avg(other), 1) AS other
     FROM s GROUP BY working, sex, age ORDER BY working, sex, age
 """
+
+RESPONDENT_DEMOGRAPHICS_SQL = """
+    SELECT DISTINCT tucaseid,
+           CASE WHEN telfs IS NULL THEN NULL WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+           CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+           CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23 AND 55 THEN 'active'
+                ELSE 'elder' END AS age
+    FROM survey_responses
+"""
+
+RESPONDENT_ACTIVITY_LONG_SQL = """
+    WITH once AS (SELECT DISTINCT * FROM survey_responses),
+    long AS (UNPIVOT (SELECT tucaseid, COLUMNS('^t[0-9]{6}$') FROM once)
+             ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes)
+    SELECT tucaseid, activity,
+           CASE WHEN regexp_matches(activity, '^t(01|03|11|1801|1803)') THEN 'primary'
+                WHEN regexp_matches(activity, '^t(05|1805)') THEN 'work'
+                WHEN regexp_matches(activity, '^t(02|04|0[6-9]|10|1[2-6]|18)') THEN 'other' END AS class,
+           minutes
+    FROM long WHERE minutes > 0
+"""

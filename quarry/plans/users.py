@@ -191,3 +191,8 @@ EMAIL_DOMAIN_EXPOSURE_SQL = """
            count(*) FILTER (WHERE NOT pwned) AS n_safe
     FROM d GROUP BY domain
 """
+
+PWNED_AND_SAFE_USERS_SQL = """
+    SELECT m.user_id, m.email, p.pw, CASE WHEN p.user_id IS NOT NULL THEN 'pwned' ELSE 'safe' END AS status
+    FROM user_mails m LEFT JOIN user_passwords p USING (user_id) ORDER BY m.user_id
+"""

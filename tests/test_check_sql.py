@@ -23,6 +23,14 @@ CASES = [
     (articles.article_word_counts, articles.ARTICLE_WORD_COUNTS_SQL, True),
     (articles.article_top_ngrams, articles.ARTICLE_TOP_NGRAMS_SQL, True),
     (postings.parse_posting_lines, postings.PARSE_POSTING_LINES_SQL, False),
+    (postings.split_postings, postings.SPLIT_POSTINGS_SQL, False),
+    (postings.question_answer_groups, postings.QUESTION_ANSWER_GROUPS_SQL, False),
+    (postings.typed_rows_from_fields, postings.TYPED_ROWS_FROM_FIELDS_SQL, False),
+    (survey.respondent_demographics, survey.RESPONDENT_DEMOGRAPHICS_SQL, False),
+    (survey.respondent_activity_long, survey.RESPONDENT_ACTIVITY_LONG_SQL, False),
+    (passwords.top_ngrams_by_length, passwords.TOP_NGRAMS_BY_LENGTH_SQL, False),
+    (passwords.password_char_counts, passwords.PASSWORD_CHAR_COUNTS_SQL, False),
+    (users.pwned_and_safe_users, users.PWNED_AND_SAFE_USERS_SQL, False),
     (postings.ingest_posting_lines, postings.INGEST_POSTING_LINES_SQL, False),
     (postings.question_answer_pairs, postings.QUESTION_ANSWER_PAIRS_SQL, False),
     (postings.question_high_scores, postings.QUESTION_HIGH_SCORES_SQL, False),
