@@ -204,3 +204,12 @@ def term_rank_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     counts = mentions.groupBy("file_name", "name").agg(F.count(F.lit(1)).alias("n_docs"))
     w = Window.partitionBy("file_name").orderBy(F.desc("n_docs"), F.asc("name"))
     return counts.select("file_name", "name", "n_docs", F.row_number().over(w).cast("int").alias("rank"))
+
+TERM_RANK_BY_SHARD_SQL = f"""
+    WITH {ARTICLES_CTE},
+    shards AS (SELECT p.name, l.file_name FROM pairs p JOIN article_lines l USING (line_id)),
+    counts AS (SELECT file_name, name, count(*) AS n_docs FROM shards GROUP BY file_name, name)
+    SELECT file_name, name, n_docs,
+           CAST(row_number() OVER (PARTITION BY file_name ORDER BY n_docs DESC, name) AS INTEGER) AS rank
+    FROM counts
+"""

@@ -43,3 +43,33 @@ def language_interest_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "n_answered",
         F.row_number().over(by_questions).cast("int").alias("question_rank"),
     )
+
+
+# Check SQL (DuckDB, over views named after the tables): the same results, stated in SQL, for the tests.
+def _comparison_sql() -> str:
+    from quarry.plans.articles import ARTICLES_CTE
+    from quarry.plans.postings import POSTINGS_CTE
+
+    postings_cte = (
+        POSTINGS_CTE.replace("parsed AS (", "pparsed AS (").replace("FROM parsed", "FROM pparsed")
+        .replace("vocab AS", "pvocab AS")
+    )
+    return f"""
+        WITH {ARTICLES_CTE}, {postings_cte},
+        mentions AS (SELECT name, count(*) AS n FROM pairs GROUP BY name),
+        tagged AS (SELECT q.tag, s.question_id IS NOT NULL AS answered FROM q LEFT JOIN stats s ON s.question_id = q.id),
+        per_tag AS (SELECT tag, count(*) AS n_questions, count(*) FILTER (WHERE answered) AS n_answered
+                    FROM tagged GROUP BY tag),
+        joined AS (
+            SELECT v.name, v.idx, coalesce(m.n, 0) AS n_articles, coalesce(t.n_questions, 0) AS n_questions,
+                   coalesce(t.n_answered, 0) AS n_answered
+            FROM vocab v LEFT JOIN mentions m USING (name) LEFT JOIN per_tag t ON t.tag = v.name
+        )
+        SELECT name, n_articles, CAST(row_number() OVER (ORDER BY n_articles DESC, idx) AS INTEGER) AS article_rank,
+               n_questions, n_answered,
+               CAST(row_number() OVER (ORDER BY n_questions DESC, idx) AS INTEGER) AS question_rank
+        FROM joined
+    """
+
+
+LANGUAGE_INTEREST_COMPARISON_SQL = _comparison_sql()

@@ -268,3 +268,13 @@ TYPED_ROWS_FROM_FIELDS_SQL = f"""
            {_FIELD_INT.format(i=5, t='BIGINT')} AS score, nullif(f[6], '') AS tag
     FROM s
 """
+
+POST_STAGE_COUNTS_SQL = f"""
+    WITH {POSTINGS_CTE}
+    SELECT 'lines' AS stage, count(*) AS n FROM parsed
+    UNION ALL SELECT 'bad_lines', count(*) FILTER (WHERE NOT ok) FROM parsed
+    UNION ALL SELECT 'current_postings', count(*) FROM cur
+    UNION ALL SELECT 'grouped', count(*) FROM high
+    UNION ALL SELECT 'scored', count(*) FROM high
+    UNION ALL SELECT 'vectors', count(*) FROM high JOIN vocab v ON v.name = high.tag
+"""

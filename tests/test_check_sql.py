@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import articles, clusters, files, passwords, postings, survey, users
+from quarry.plans import articles, clusters, files, interest, passwords, postings, survey, users
 from tests.conftest import assert_same, duck_views
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     (articles.article_top_ngrams, articles.ARTICLE_TOP_NGRAMS_SQL, True),
     (postings.parse_posting_lines, postings.PARSE_POSTING_LINES_SQL, False),
     (postings.split_postings, postings.SPLIT_POSTINGS_SQL, False),
+    (postings.post_stage_counts, postings.POST_STAGE_COUNTS_SQL, False),
+    (articles.term_rank_by_shard, articles.TERM_RANK_BY_SHARD_SQL, False),
+    (interest.language_interest_comparison, interest.LANGUAGE_INTEREST_COMPARISON_SQL, False),
     (postings.question_answer_groups, postings.QUESTION_ANSWER_GROUPS_SQL, False),
     (postings.typed_rows_from_fields, postings.TYPED_ROWS_FROM_FIELDS_SQL, False),
     (survey.respondent_demographics, survey.RESPONDENT_DEMOGRAPHICS_SQL, False),
