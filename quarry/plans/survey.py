@@ -170,3 +170,37 @@ RESPONDENT_ACTIVITY_LONG_SQL = """
            minutes
     FROM long WHERE minutes > 0
 """
+
+COHORT_ACTIVITY_PROFILE_SQL = """
+    WITH once AS (SELECT DISTINCT * FROM survey_responses WHERE telfs <= 4),
+    long AS (SELECT * FROM (SELECT tucaseid, telfs, tesex, teage, COLUMNS('^t[0-9]{6}$') FROM once)
+             UNPIVOT INCLUDE NULLS (minutes FOR activity IN (COLUMNS('^t[0-9]{6}$')))),
+    per AS (
+        SELECT tucaseid,
+               CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+               CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+               CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23 AND 55 THEN 'active'
+                    ELSE 'elder' END AS age,
+               left(activity, 3) AS major, sum(coalesce(minutes, 0)) AS m
+        FROM long GROUP BY ALL
+    )
+    SELECT working, sex, age, major, avg(m) AS avg_minutes, count(*) AS n_respondents FROM per GROUP BY ALL
+"""
+
+SURVEY_QUALITY_REPORT_SQL = """
+    WITH long AS (SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM survey_responses)
+                  UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+    checked AS (
+        SELECT column_name, v,
+               CASE WHEN column_name = 'telfs' THEN NOT (v BETWEEN 1 AND 5)
+                    WHEN column_name = 'tesex' THEN NOT (v BETWEEN 1 AND 2)
+                    WHEN column_name = 'teage' THEN NOT (v BETWEEN 15 AND 85)
+                    WHEN regexp_full_match(column_name, 't[0-9]{6}') THEN NOT (v BETWEEN 0 AND 1440)
+                    ELSE false END AS bad
+        FROM long
+    )
+    SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS n_null, count(*) FILTER (WHERE bad) AS n_invalid
+    FROM checked GROUP BY column_name
+    UNION ALL
+    SELECT '_repeated_tucaseid', 0, count(*) - count(DISTINCT tucaseid) FROM survey_responses
+"""

@@ -30,6 +30,8 @@ CASES = [
     (postings.question_answer_groups, postings.QUESTION_ANSWER_GROUPS_SQL, False),
     (postings.typed_rows_from_fields, postings.TYPED_ROWS_FROM_FIELDS_SQL, False),
     (survey.respondent_demographics, survey.RESPONDENT_DEMOGRAPHICS_SQL, False),
+    (survey.cohort_activity_profile, survey.COHORT_ACTIVITY_PROFILE_SQL, False),
+    (survey.survey_quality_report, survey.SURVEY_QUALITY_REPORT_SQL, False),
     (survey.respondent_activity_long, survey.RESPONDENT_ACTIVITY_LONG_SQL, False),
     (passwords.top_ngrams_by_length, passwords.TOP_NGRAMS_BY_LENGTH_SQL, False),
     (passwords.password_char_counts, passwords.PASSWORD_CHAR_COUNTS_SQL, False),
