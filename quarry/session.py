@@ -19,6 +19,11 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Never materialise a wide survey row through Python.
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (seven days of join state, running n-gram counts) can be far
+    # larger than executor memory: keep it in RocksDB, which spills to local disk
+    # and checkpoints incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
