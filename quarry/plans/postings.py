@@ -14,7 +14,7 @@ from quarry.sources.postings import (
     rows_from_fields,
 )
 from quarry.sources.storage import run_folder, write_table
-from quarry.sources.tables import table
+from quarry.sources.tables import table, table_path
 
 # One percent of 2^32: the hash threshold of the reproducible question sample.
 ONE_PERCENT_OF_2_32 = 42949673
@@ -47,10 +47,12 @@ def ingest_posting_lines(spark: SparkSession, folder: str) -> DataFrame:
     Bad lines go to a quarantine table with their line_id; a rerun against the same
     table folder resumes after the last landed file it committed.
     """
+    from quarry.streaming.common import POSTING_LINE_SCHEMA
     from quarry.streaming.postings import upsert_landed_files
 
+    lines = spark.read.schema(POSTING_LINE_SCHEMA).parquet(table_path(folder, "posting_lines"))
     table_dir = run_folder(spark, "ingest_posting_lines")
-    return upsert_landed_files(spark, _lines(spark, folder), table_dir)
+    return upsert_landed_files(spark, lines, table_dir)
 
 
 def split_postings(spark: SparkSession, folder: str) -> DataFrame:
