@@ -8,11 +8,13 @@
 3. The bins are read as ``BANDS`` bands; texts that agree on a band share a bucket.
    A pair at the threshold of 0.75 misses all buckets with a chance under one in a
    million.
-4. A bucket links its members as stars: all members are compared with its lowest
-   documents, first with one, then with four, sixteen and so on, and only across
-   components.  A bucket is done when its members are one component or each pair was
-   compared, so no link between components is lost, while a large group of copies
-   costs one comparison per member.
+4. A document can only be linked by shingles that another document in a bucket has, too.
+   Members that have too few of those for any link leave the bucket.
+5. A bucket links its members as stars: all members are compared with those that have
+   the fewest shingles of their own, first with one, then with eight, 64 and so on,
+   and only across components.  A bucket is done when its members are one component
+   or each pair was compared, so no link between components is lost, while a
+   large group of copies costs about one comparison per member.
 """
 
 from __future__ import annotations
@@ -72,6 +74,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "digest", "bands"])
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (rows for batch in batches for rows in text_slices(batch)):
+        hashes, ends = shingles(rows["text"])
+        sets = [np.unique(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        yield pa.RecordBatch.from_arrays([rows["doc_id"].take(pa.array(owner)), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "shingle"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose shingle sets reach the threshold."""
     for batch in batches:
@@ -91,6 +101,22 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("a", "b", "text", "other_text").mapInArrow(_similar, "a bigint, b bigint")
 
 
+def _linkable(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bucket members that may have a link, with ``turn``, the order in which they become centres.
+
+    With s shingles that others have, n in all and m in the smallest member, a document
+    overlaps any other in s of max(n, n + m - s) shingles at most.
+    """
+    every = texts.mapInArrow(_shingle_rows, "doc_id bigint, shingle bigint")
+    common = stored(every.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("shingle"), "common-shingles")
+    shared = stored(every.join(common, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n_shared")), "shared-shingles")
+    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    union = F.greatest(F.col("n_shingles"), F.col("n_shingles") + F.col("smallest") - F.col("n_shared"))
+    own = 1 - F.col("n_shared") / F.col("n_shingles")
+    return members.join(shared, "doc_id").join(smallest, "bucket").where(100 * F.col("n_shared") >= LEAST_PERCENT * union).select(
+        "bucket", "doc_id", "n_shingles", F.struct(own.alias("own"), "doc_id").alias("turn"))
+
+
 def _links_between_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Confirmed links that join all near-duplicate sets: columns a and b, document ids."""
     buckets = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
@@ -99,25 +125,26 @@ def _links_between_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     contested = stored(members.select("doc_id").distinct(), "contested-ids")
     texts = stored(docs.join(contested, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "contested-texts")
     links, width = None, 1
-    labelled = members.withColumn("component", F.col("doc_id"))
+    labelled = _linkable(members, texts).withColumn("component", F.col("doc_id"))
     while True:
+        labelled = stored(labelled, "labelled-members")
         live = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
         active = stored(labelled.join(live, "bucket", "left_semi"), "live-buckets")
         if active.isEmpty():
             break
-        rank = Window.partitionBy("bucket").orderBy("doc_id")
+        rank = Window.partitionBy("bucket").orderBy("turn")
         centres = active.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= width).select(
-            "bucket", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"))
+            "bucket", F.col("doc_id").alias("a"), F.col("turn").alias("turn_a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"))
         near_size = 100 * F.least("n_shingles", "size_a") >= LEAST_PERCENT * F.greatest("n_shingles", "size_a")
-        pairs = active.join(centres, "bucket").where((F.col("doc_id") > F.col("a")) & (F.col("component") != F.col("component_a")) & near_size)
+        pairs = active.join(centres, "bucket").where((F.col("turn") > F.col("turn_a")) & (F.col("component") != F.col("component_a")) & near_size)
         found = _confirmed(pairs.select("a", F.col("doc_id").alias("b")).distinct(), texts)
         links = stored(found if links is None else links.union(found), "near-links")
-        done = centres.groupBy("bucket").agg(F.max("a").alias("last"))
-        waiting = active.join(done, "bucket").where("doc_id > last").select("bucket", "doc_id", "n_shingles")
         known = connected_components(links)
-        labelled = waiting.join(known, waiting["doc_id"] == known["node"], "left").select(
-            "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-        width *= 4
+        done = centres.groupBy("bucket").agg(F.max("turn_a").alias("last"))
+        waiting = active.join(done, "bucket").where("turn > last").drop("last", "component")
+        labelled = waiting.join(known, waiting["doc_id"] == known["node"], "left").withColumn(
+            "component", F.coalesce("component", "doc_id")).drop("node")
+        width *= 8
     return links if links is not None else members.sparkSession.createDataFrame([], "a bigint, b bigint")
 
 
