@@ -11,8 +11,8 @@
 4. A document can only be linked by shingles that another document in a bucket has, too.
    Members that have too few of those for any link leave the bucket.
 5. A bucket links its members as stars: all members are compared with those that have
-   the fewest shingles of their own, first with one, then with eight, 64 and so on,
-   and only across components.  A bucket is done when its members are one component
+   the fewest shingles of their own, first with one, then with 32, 1,024 and so on,
+   and only across components and where the counts of shared shingles allow a link.  A bucket is done when its members are one component
    or each pair was compared, so no link between components is lost, while a
    large group of copies costs about one comparison per member.
 """
@@ -114,7 +114,7 @@ def _linkable(members: DataFrame, texts: DataFrame) -> DataFrame:
     union = F.greatest(F.col("n_shingles"), F.col("n_shingles") + F.col("smallest") - F.col("n_shared"))
     own = 1 - F.col("n_shared") / F.col("n_shingles")
     return members.join(shared, "doc_id").join(smallest, "bucket").where(100 * F.col("n_shared") >= LEAST_PERCENT * union).select(
-        "bucket", "doc_id", "n_shingles", F.struct(own.alias("own"), "doc_id").alias("turn"))
+        "bucket", "doc_id", "n_shingles", "n_shared", F.struct(own.alias("own"), "doc_id").alias("turn"))
 
 
 def _links_between_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -134,9 +134,11 @@ def _links_between_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
             break
         rank = Window.partitionBy("bucket").orderBy("turn")
         centres = active.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= width).select(
-            "bucket", F.col("doc_id").alias("a"), F.col("turn").alias("turn_a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"))
-        near_size = 100 * F.least("n_shingles", "size_a") >= LEAST_PERCENT * F.greatest("n_shingles", "size_a")
-        pairs = active.join(centres, "bucket").where((F.col("turn") > F.col("turn_a")) & (F.col("component") != F.col("component_a")) & near_size)
+            "bucket", F.col("doc_id").alias("a"), F.col("turn").alias("turn_a"), F.col("n_shingles").alias("size_a"), F.col("n_shared").alias("shared_a"), F.col("component").alias("component_a"))
+        # Two documents overlap at most in what the one with fewer shared shingles has of them.
+        most = F.least("n_shared", "shared_a")
+        may_link = 100 * most >= LEAST_PERCENT * (F.col("n_shingles") + F.col("size_a") - most)
+        pairs = active.join(centres, "bucket").where((F.col("turn") > F.col("turn_a")) & (F.col("component") != F.col("component_a")) & may_link)
         found = _confirmed(pairs.select("a", F.col("doc_id").alias("b")).distinct(), texts)
         links = stored(found if links is None else links.union(found), "near-links")
         known = connected_components(links)
@@ -144,7 +146,7 @@ def _links_between_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
         waiting = active.join(done, "bucket").where("turn > last").drop("last", "component")
         labelled = waiting.join(known, waiting["doc_id"] == known["node"], "left").withColumn(
             "component", F.coalesce("component", "doc_id")).drop("node")
-        width *= 8
+        width *= 32
     return links if links is not None else members.sparkSession.createDataFrame([], "a bigint, b bigint")
 
 
