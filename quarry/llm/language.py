@@ -127,7 +127,7 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.where("lang is not null and length(text) > 0")
     chosen = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= per_language)
-    sample = known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
     features = F.arrow_udf(_features, "struct<buckets: array<int>, shares: array<float>>")
     rows = sample.select("doc_id", "lang", features("text").alias("f")).select("doc_id", "lang", "f.*").collect()
     return fit(sorted(rows, key=lambda r: (r["doc_id"], r["lang"])))
