@@ -92,9 +92,12 @@ def nearest(centres: list[Centre], x: str = "x", y: str = "y") -> Column:
 
 
 def assign_nearest(df: DataFrame, centres: list[Centre], keep: tuple[str, ...] | None = None) -> DataFrame:
-    """Adds ``cluster_id`` (int) and ``dist`` (bigint; null when beyond 64 bits)."""
-    best = nearest(centres)
+    """Adds ``cluster_id`` (int) and ``dist`` (bigint; null when beyond 64 bits); no rows without centres."""
     cols = list(keep) if keep is not None else df.columns
+    if not centres:
+        none = {"cluster_id": F.lit(None).cast("int"), "dist": F.lit(None).cast("bigint")}
+        return df.select(*cols).withColumns(none).where(F.lit(False))
+    best = nearest(centres)
     return df.select(*cols, best.alias("_b")).select(
         *cols,
         F.col("_b.cluster_id").cast("int").alias("cluster_id"),
@@ -104,6 +107,8 @@ def assign_nearest(df: DataFrame, centres: list[Centre], keep: tuple[str, ...] |
 
 def _cluster_sums(points: DataFrame, centres: list[Centre]) -> dict[int, tuple[int, int, int]]:
     """cluster_id -> (sum of w*x, sum of w*y, sum of w) for one assignment pass."""
+    if not centres:
+        return {}
     best = nearest(centres)
     w = F.col("w").cast(EXACT)
     sums = (

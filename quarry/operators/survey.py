@@ -94,26 +94,6 @@ def column_classes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, class string")
 
 
-def working_bucket(telfs: Column) -> Column:
-    return F.when(telfs.isNull(), F.lit(None)).when((telfs >= 1) & (telfs < 3), "working").otherwise("not working")
-
-
-def sex_bucket(tesex: Column) -> Column:
-    return F.when(tesex == 1, "male").otherwise("female")
-
-
-def age_bucket(teage: Column) -> Column:
-    return F.when(teage.between(15, 22), "young").when(teage.between(23, 55), "active").otherwise("elder")
-
-
-def demographics(df: DataFrame) -> list[Column]:
-    return [
-        working_bucket(F.col("telfs")).alias("working"),
-        sex_bucket(F.col("tesex")).alias("sex"),
-        age_bucket(F.col("teage")).alias("age"),
-    ]
-
-
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -149,19 +129,6 @@ AGE_SQL = "CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23
 DEMOGRAPHICS_SQL = [f"{WORKING_SQL} AS working", f"{SEX_SQL} AS sex", f"{AGE_SQL} AS age"]
 
 
-def _exact(df: DataFrame, name: str) -> Column:
-    """Integral columns widened to bigint so that long sums cannot overflow."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
-        return F.col(name).cast("bigint")
-    return F.col(name)
-
-
-def hours(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Sum of the columns in hours; null if any cell is null; 0.0 for no columns."""
-    return balanced_sum([_exact(df, c) for c in columns], empty=0) / F.lit(60.0)
-
-
 def summarize_respondents(df: DataFrame, classes: dict[str, list[str]], keep: tuple[str, ...] = ()) -> DataFrame:
     """Buckets and class hours for each row in the labour-force scope (``telfs <= 4``).
 
@@ -186,13 +153,9 @@ def cohort_averages(summary: DataFrame) -> DataFrame:
     )
 
 
-def quote_identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def cohort_averages_sql_text(view_name: str) -> str:
     """The SQL of ``cohort_averages`` over the view ``view_name``, quoted safely."""
-    view = quote_identifier(view_name)
+    view = quote(view_name)
     return f"""
         SELECT working, sex, age,
                ROUND(AVG(primary_needs), 1) AS primary_needs,
@@ -206,7 +169,7 @@ def cohort_averages_sql_text(view_name: str) -> str:
 
 def cohort_averages_sql(summary: DataFrame, view_name: str = "summed") -> DataFrame:
     """``cohort_averages`` written as SQL over a temporary view of the summary."""
-    summary.createOrReplaceTempView(quote_identifier(view_name))
+    summary.createOrReplaceTempView(quote(view_name))
     return summary.sparkSession.sql(cohort_averages_sql_text(view_name))
 
 

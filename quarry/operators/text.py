@@ -103,34 +103,19 @@ def top_k_per_group(counts: DataFrame, k: int, group: str, key: str, n: str = "n
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def gram_occurrences(value: Column, n: int) -> Column:
-    """Number of n-gram windows a line yields (0 when it is shorter than n)."""
-    return F.greatest(F.length(letters_only(value)) - F.lit(n - 1), F.lit(0))
-
-
 def approx_top_ngrams(lines: DataFrame, n: int = 10, k: int = 50, value: str = "value",
-                      key: str = "line_id", sample_target: int = 2_000_000,
-                      candidates: int = 400, seed: int = 42) -> DataFrame:
-    """Approximate top-k n-grams: find candidates in a hash sample, then count them exactly.
-
-    When the corpus has more than ``sample_target`` windows, candidates come from a
-    seeded hash sample of lines of about that many windows; otherwise all lines are
-    used.  The candidates' counts are then recomputed exactly over all lines with
-    the candidate list inlined in the filter, so only a few hundred keys cross the
-    shuffle in either pass and the returned counts carry no estimation error.
+                      tracked: int = 100_000) -> DataFrame:
+    """Approximate top-k n-grams by a frequent-items sketch of bounded size.
+
+    One pass over the lines; each task keeps at most ``tracked`` grams and the sketches
+    merge.  A count is off by a small multiple of all occurrences over ``tracked``
+    at most, at any size of the corpus.
     """
-    total = lines.agg(F.sum(gram_occurrences(F.col(value), n)).alias("t")).collect()[0]["t"] or 0
-    fraction = 1.0 if total <= sample_target else sample_target / total
-    sampled = lines
-    if fraction < 1.0:
-        bucket = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))), 1, 8), 16, 10)
-        sampled = lines.where(bucket.cast("bigint") < F.lit(int(fraction * 2**32)))
-    cand = [r["ngram"] for r in top_k(char_ngram_counts(sampled, n, value), candidates, "ngram").collect()]
-    if not cand:
-        return lines.sparkSession.createDataFrame([], "rank int, ngram string, est_n bigint")
     grams = lines.select(F.explode(char_ngrams(letters_only(F.col(value)), n)).alias("ngram"))
-    exact = grams.where(F.col("ngram").isin(cand)).groupBy("ngram").agg(F.count(F.lit(1)).alias("est_n"))
-    return top_k(exact, k, "ngram", "est_n").select("rank", "ngram", "est_n")
+    # More than k are taken, so that equal counts at the end are settled by the gram.
+    top = grams.agg(F.expr(f"approx_top_k(ngram, {20 * k}, {tracked})").alias("top")).select(F.inline("top"))
+    found = top.select(F.col("item").alias("ngram"), F.col("count").alias("est_n"))
+    return top_k(found, k, "ngram", "est_n").select("rank", "ngram", "est_n")
 
 
 __all__ = [

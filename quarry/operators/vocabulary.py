@@ -1,8 +1,6 @@
-"""Vocabularies: small lists of terms given as a table of (index, name).
+"""Vocabularies: terms given as a table of (index, name).
 
-A vocabulary that is small enough is inlined into the plan as an array literal,
-which turns a lookup into a per-row expression with no join and no shuffle.  The
-size is always checked; a larger vocabulary is handled by a join instead.
+They are always joined, whatever their size; Spark broadcasts a small one by itself.
 """
 
 from __future__ import annotations
@@ -10,10 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most terms that are ever inlined into a plan as a literal.
-MAX_INLINE_TERMS = 5000
-
-
 def distinct_vocabulary(vocab: DataFrame, name: str = "name", index: str = "lang_index") -> DataFrame:
     """Each name once, at its lowest index; rows with a null name are dropped."""
     return (
@@ -21,31 +15,3 @@ def distinct_vocabulary(vocab: DataFrame, name: str = "name", index: str = "lang
         .groupBy(F.col(name).alias("name"))
         .agg(F.min(index).alias("term_index"))
     )
-
-
-def inline_terms(vocab: DataFrame, name: str = "name", index: str = "lang_index",
-                 limit: int = MAX_INLINE_TERMS) -> list[str] | None:
-    """The names in index order, or None when there are more than ``limit`` of them."""
-    rows = (
-        distinct_vocabulary(vocab, name, index)
-        .orderBy("term_index")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        return None
-    return [r["name"] for r in rows]
-
-
-def inline_vocabulary(vocab: DataFrame, name: str = "name", index: str = "lang_index",
-                      limit: int = MAX_INLINE_TERMS) -> list[tuple[str, int]] | None:
-    """(name, index) pairs in index order, or None when there are more than ``limit``."""
-    rows = (
-        distinct_vocabulary(vocab, name, index)
-        .orderBy("term_index")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        return None
-    return [(r["name"], int(r["term_index"])) for r in rows]

@@ -6,7 +6,7 @@ and runs the same operators as the table-based jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as K
@@ -28,6 +28,20 @@ def term_ranking_from_text(spark: SparkSession, path: str, vocab: DataFrame) ->
     return terms.rank_terms_all(mentions, vocab)
 
 
+def _in_file_order(raw: DataFrame) -> DataFrame:
+    """Text lines as a landing feed: by file path, then by place in the file.
+
+    Row numbers of a scan follow the order in which Spark reads the blocks of the files,
+    so each block gets a landing time by its path and first byte.
+    """
+    block = ["_metadata.file_path", "_metadata.file_block_start"]
+    lines = raw.select(*block, F.monotonically_increasing_id().alias("line_id"), "value")
+    order = Window.orderBy("file_path", "file_block_start")
+    blocks = raw.select(*block).distinct().withColumn("landed_at", F.timestamp_seconds(F.row_number().over(order)))
+    return lines.join(blocks, ["file_path", "file_block_start"]).select(
+        "line_id", F.col("file_path").alias("file_name"), "landed_at", "value")
+
+
 def post_clusters_from_text(spark: SparkSession, path: str, vocab: DataFrame, k: int = 45,
                             spread: int = 50000) -> DataFrame:
     """Posting text files (one posting per line, in landing order) → the cluster report.
@@ -35,8 +49,7 @@ def post_clusters_from_text(spark: SparkSession, path: str, vocab: DataFrame, k:
     Plain text carries no landing time, so a repeated id keeps its last line in
     file order.
     """
-    raw = scan_text_lines(spark, path).withColumn("line_id", F.monotonically_increasing_id())
-    lines = raw.select("line_id", F.lit("").alias("file_name"), F.lit(0).cast("timestamp").alias("landed_at"), "value")
+    lines = _in_file_order(scan_text_lines(spark, path))
     scored = reliable_checkpoint(posts.question_high_scores(current_postings(lines)))
     points = reliable_checkpoint(posts.distinct_points(posts.encode_vectors(scored, vocab, spread)))
     n_langs = vocab.select("name").distinct().count()

@@ -138,11 +138,6 @@ def approx_tag_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select("name", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
 
 
-def bad_lines_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined posting lines written to their own table."""
-    return write_table(bad_posting_lines(_lines(spark, folder)), f"{run_folder(spark, 'posting_quarantine')}/bad")
-
-
 # Check SQL (DuckDB, over views named after the tables): the same results, stated in SQL, for the tests.
 _INT = "(regexp_full_match({f}, '-?[0-9]+') AND try_cast({f} AS BIGINT) IS NOT NULL)"
 POSTINGS_CTE = f"""

@@ -10,7 +10,7 @@ from quarry.sources.storage import run_folder, write_table
 from quarry.sources.tables import table
 from quarry.streaming.snapshots import commit_version, last_commit, read_version
 
-CURRENT_SCHEMA = "user_id bigint, pw string, changed_at timestamp, n_versions bigint"
+VERSIONS_SCHEMA = "user_id bigint, versions array<struct<changed_at: timestamp, pw: string>>"
 
 
 def _mails(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,22 +74,21 @@ def current_passwords(mails: DataFrame, history: DataFrame) -> DataFrame:
 def upsert_current_passwords(spark: SparkSession, mails: DataFrame, history: DataFrame, table_dir: str) -> DataFrame:
     """Merge new history rows into the current-password table, keyed by user_id.
 
-    For a user present in both, the later version wins and version counts add up.
+    The table keeps each user's distinct versions, so history that is applied again
+    changes nothing.  The latest version wins, of equally late ones the greatest pw.
     """
     commit = last_commit(spark, table_dir)
-    previous = read_version(spark, commit, CURRENT_SCHEMA)
-    incoming = current_passwords(mails, history)
-    stacked = previous.unionByName(incoming)
-    by_user = Window.partitionBy("user_id")
-    ranked = stacked.select(
-        "user_id", "pw", "changed_at",
-        F.row_number().over(by_user.orderBy(F.desc("changed_at"), F.desc_nulls_last("pw"))).alias("_r"),
-        F.sum("n_versions").over(by_user).alias("n_versions"),
-    )
-    merged = ranked.where(F.col("_r") == 1).select("user_id", "pw", "changed_at", "n_versions")
-    version = (commit["version"] if commit else 0) + 1
-    data = commit_version(spark, table_dir, merged, version, str(version))
-    return spark.read.schema(CURRENT_SCHEMA).parquet(data)
+    previous = read_version(spark, commit, VERSIONS_SCHEMA)
+    known = history.join(mails.select("user_id"), "user_id", "left_semi")
+    incoming = known.groupBy("user_id").agg(F.collect_set(F.struct("changed_at", "pw")).alias("_new"))
+    none = F.array().cast(VERSIONS_SCHEMA.split(" ", 3)[3])
+    merged = previous.join(incoming, "user_id", "full").select(
+        "user_id", F.array_union(F.coalesce("versions", none), F.coalesce("_new", none)).alias("versions"))
+    data = commit_version(spark, table_dir, merged, (commit["version"] if commit else 0) + 1, "")
+    latest = F.array_max("versions")
+    return spark.read.schema(VERSIONS_SCHEMA).parquet(data).select(
+        "user_id", latest["pw"].alias("pw"), latest["changed_at"].alias("changed_at"),
+        F.size("versions").cast("bigint").alias("n_versions"))
 
 
 def current_user_passwords(spark: SparkSession, folder: str) -> DataFrame:

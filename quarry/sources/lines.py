@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,9 +17,3 @@ def scan_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | str
     reader = spark.read.option("header", True)
     df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
     return df.columns, df
-
-
-def keyed_table(spark: SparkSession, records: Iterable[tuple], schema: T.StructType | str,
-                key: str, value: str) -> DataFrame:
-    """Small driver-side records (a lookup list, a vocabulary) as a (key, value) table."""
-    return spark.createDataFrame(list(records), schema).select(key, value)

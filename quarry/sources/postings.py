@@ -31,7 +31,7 @@ QUESTION, ANSWER = 1, 2
 
 
 # A line whose first five fields have the shape of a good posting; anything may follow.
-LINE_PATTERN = r"\A-?[0-9]+,-?[0-9]+,(-?[0-9]+)?,(-?[0-9]+)?,-?[0-9]+(,.*)?\z"
+LINE_PATTERN = r"(?s)\A-?[0-9]+,-?[0-9]+,(-?[0-9]+)?,(-?[0-9]+)?,-?[0-9]+(,.*)?\z"
 
 
 def parse_postings(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -8,6 +8,8 @@ repeated id never gathers in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,11 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_version(spark, last_commit(spark, table_dir), TABLE_SCHEMA).select(*POSTING_COLUMNS, "last_line_id")
 
 
+def quarantine_folder(table_dir: str, version: int) -> str:
+    """A new folder for one attempt; the commit record names the folder of the attempt that counts."""
+    return f"{table_dir}/quarantine/{version:08d}-{uuid.uuid4().hex[:12]}"
+
+
 def upsert_landed_files(spark: SparkSession, lines: DataFrame, table_dir: str,
                         max_files_per_batch: int | None = None) -> DataFrame:
     """Apply landing files newer than the last committed one, oldest first.
@@ -69,11 +76,12 @@ def upsert_landed_files(spark: SparkSession, lines: DataFrame, table_dir: str,
             if upper is None:
                 return current_table(spark, table_dir)
             version = (commit["version"] if commit else 0) + 1
+            quarantine = quarantine_folder(table_dir, version)
             parsed.where(~F.col("ok")).select(*QUARANTINE_COLUMNS, F.lit("unparseable posting line").alias("reason")) \
-                .write.mode("errorifexists").parquet(f"{table_dir}/quarantine/{version:08d}")
+                .write.mode("errorifexists").parquet(quarantine)
             good = parsed.where(F.col("ok")).select("line_id", "landed_at", *POSTING_COLUMNS)
             merged = merge_parsed(read_version(spark, commit, TABLE_SCHEMA), good)
-            commit_version(spark, table_dir, merged, version, upper)
+            commit_version(spark, table_dir, merged, version, upper, quarantine)
         finally:
             parsed.unpersist()
         if max_files_per_batch is None:
@@ -81,7 +89,7 @@ def upsert_landed_files(spark: SparkSession, lines: DataFrame, table_dir: str,
 
 
 def stream_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                  schema: str, max_files_per_trigger: int = 8) -> DataFrame:
+                  schema: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Stream landing Parquet files from ``source_dir`` into the postings table.
 
     Each micro-batch is merged into a new committed version whose marker is the
@@ -95,13 +103,12 @@ def stream_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
         if batch_id <= done:
             return
         version = (commit["version"] if commit else 0) + 1
-        bad_posting_lines(batch, keep=QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
-            f"{table_dir}/quarantine/batch-{batch_id:08d}-v{version:08d}"
-        )
+        quarantine = quarantine_folder(table_dir, version)
+        bad_posting_lines(batch, keep=QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantine)
         merged = merge_postings(read_version(spark, commit, TABLE_SCHEMA), batch)
-        commit_version(spark, table_dir, merged, version, str(batch_id))
+        commit_version(spark, table_dir, merged, version, str(batch_id), quarantine)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir)
     query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
