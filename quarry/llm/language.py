@@ -81,19 +81,18 @@ def _dense(rows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return used, x
 
 
-def fit(rows: list, steps: int = 1000, batch: int = 32, rate: float = 40.0, seed: int = 7) -> LanguageModel:
-    """Train on rows with ``lang``, ``buckets`` and ``shares``; a fifth is kept back for calibration.
+def fit(truth_names: list[str], texts: list[tuple[np.ndarray, np.ndarray]], steps: int = 1000, batch: int = 32, rate: float = 40.0, seed: int = 7) -> LanguageModel:
+    """Train on the languages of some texts and their (buckets, shares); a fifth is kept back for calibration.
 
     Calibration scales the scores by the temperature with the least log loss on the
     rows kept back.  Predictions less certain than all but one in a thousand of
     those are rejected later, but none that is clearly above a blind guess.
     """
-    languages = sorted({r["lang"] for r in rows})
-    truth = np.array([languages.index(r["lang"]) for r in rows], np.int64)
-    texts = [(np.asarray(r["buckets"], np.int64), np.asarray(r["shares"], np.float32)) for r in rows]
+    languages = sorted(set(truth_names))
+    truth = np.array([languages.index(name) for name in truth_names], np.int64)
     draw = np.random.default_rng(seed)
-    order = draw.permutation(len(rows))
-    held, train = order[:len(rows) // 5], order[len(rows) // 5:]
+    order = draw.permutation(len(texts))
+    held, train = order[:len(texts) // 5], order[len(texts) // 5:]
     embeddings = draw.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     weights, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     for done in range(steps if len(train) else 0):
@@ -129,8 +128,11 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     chosen = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= per_language)
     sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
     features = F.arrow_udf(_features, "struct<buckets: array<int>, shares: array<float>>")
-    rows = sample.select("doc_id", "lang", features("text").alias("f")).select("doc_id", "lang", "f.*").collect()
-    return fit(sorted(rows, key=lambda r: (r["doc_id"], r["lang"])))
+    # Arrow keeps the sample as flat arrays; as Python numbers it would take ten times the memory.
+    rows = sample.select("doc_id", "lang", features("text").alias("f")).select("doc_id", "lang", "f.*").toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")])
+    lists = ((batch["buckets"], batch["shares"]) for batch in rows.to_batches())
+    texts = [(b.values.to_numpy(), s.values.to_numpy()) for buckets, shares in lists for b, s in zip(buckets, shares, strict=True)]
+    return fit(rows["lang"].to_pylist(), texts)
 
 
 def predicted_language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
