@@ -11,10 +11,17 @@
 4. A document can only be linked by shingles that another document in a bucket has, too.
    Members that have too few of those for any link leave the bucket.
 5. A bucket links its members as stars: all members are compared with those that have
-   the fewest shingles of their own, first with one, then with 32, 1,024 and so on,
-   and only across components and where the counts of shared shingles allow a link.  A bucket is done when its members are one component
-   or each pair was compared, so no link between components is lost, while a
-   large group of copies costs about one comparison per member.
+   most of what many documents share, first with one, then with 32, 1,024 and so on, and
+   only across components and where the most that the two can share allows a link.  A
+   bucket is done when its members are one component or each pair was compared or
+   ruled out, so no link between components is lost, while a large group of copies
+   costs about one comparison per member.
+
+What two documents can share is bounded from three numbers of each: its common shingles
+(in more than ``COMMON`` documents), its rare ones, and 64 bits that its rare ones set.  A bit
+that only one of the two has stands for a rare shingle that the other lacks.  In a group
+of many edited copies the edits are rare shingles, so they tell the copies apart
+without reading them.
 """
 
 from __future__ import annotations
@@ -24,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -35,6 +42,7 @@ from quarry.sources.tables import table
 BANDS = 42
 ROWS = 4
 LEAST_PERCENT = 75
+COMMON = 64
 _BINS = BANDS * ROWS
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -101,20 +109,34 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("a", "b", "text", "other_text").mapInArrow(_similar, "a bigint, b bigint")
 
 
+def _most_shared(a: str, b: str) -> Column:
+    """The most shingles that two documents can have in common, from their columns ``common``, ``rare`` and ``bits``."""
+    def rare(x: str, y: str) -> Column:
+        return F.col(f"{x}.rare") - F.bit_count(F.col(f"{x}.bits").bitwiseAND(F.bitwise_not(f"{y}.bits")))
+
+    return F.least(f"{a}.common", f"{b}.common") + F.least(rare(a, b), rare(b, a))
+
+
 def _linkable(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Bucket members that may have a link, with ``turn``, the order in which they become centres.
+    """Bucket members that may have a link: columns bucket, doc_id, ``has`` and ``turn``.
 
+    ``has`` holds the document's counts of shingles; ``turn`` is the order in which members become centres.
     With s shingles that others have, n in all and m in the smallest member, a document
     overlaps any other in s of max(n, n + m - s) shingles at most.
     """
     every = texts.mapInArrow(_shingle_rows, "doc_id bigint, shingle bigint")
-    common = stored(every.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("shingle"), "common-shingles")
-    shared = stored(every.join(common, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n_shared")), "shared-shingles")
+    spread = stored(every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select(
+        "shingle", (F.col("n") > COMMON).alias("is_common")), "shared-shingles")
+    counts = stored(every.join(spread, "shingle").groupBy("doc_id").agg(
+        F.count_if("is_common").alias("common"),
+        F.count_if(~F.col("is_common")).alias("rare"),
+        F.coalesce(F.bit_or(F.expr("if(is_common, 0L, shiftleft(1L, int(shingle & 63)))")), F.lit(0)).alias("bits")), "shingle-counts")
     smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
-    union = F.greatest(F.col("n_shingles"), F.col("n_shingles") + F.col("smallest") - F.col("n_shared"))
-    own = 1 - F.col("n_shared") / F.col("n_shingles")
-    return members.join(shared, "doc_id").join(smallest, "bucket").where(100 * F.col("n_shared") >= LEAST_PERCENT * union).select(
-        "bucket", "doc_id", "n_shingles", "n_shared", F.struct(own.alias("own"), "doc_id").alias("turn"))
+    n, shared = F.col("n_shingles"), F.col("common") + F.col("rare")
+    return members.join(counts, "doc_id").join(smallest, "bucket").where(
+        100 * shared >= LEAST_PERCENT * F.greatest(n, n + F.col("smallest") - shared)).select(
+        "bucket", "doc_id", F.struct(n.alias("n"), "common", "rare", "bits").alias("has"),
+        F.struct((1 - F.col("common") / n).alias("uncommon"), (1 - shared / n).alias("own"), "doc_id").alias("turn"))
 
 
 def _links_between_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -134,10 +156,9 @@ def _links_between_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
             break
         rank = Window.partitionBy("bucket").orderBy("turn")
         centres = active.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= width).select(
-            "bucket", F.col("doc_id").alias("a"), F.col("turn").alias("turn_a"), F.col("n_shingles").alias("size_a"), F.col("n_shared").alias("shared_a"), F.col("component").alias("component_a"))
-        # Two documents overlap at most in what the one with fewer shared shingles has of them.
-        most = F.least("n_shared", "shared_a")
-        may_link = 100 * most >= LEAST_PERCENT * (F.col("n_shingles") + F.col("size_a") - most)
+            "bucket", F.col("doc_id").alias("a"), F.col("turn").alias("turn_a"), F.col("has").alias("has_a"), F.col("component").alias("component_a"))
+        most = _most_shared("has", "has_a")
+        may_link = 100 * most >= LEAST_PERCENT * (F.col("has.n") + F.col("has_a.n") - most)
         pairs = active.join(centres, "bucket").where((F.col("turn") > F.col("turn_a")) & (F.col("component") != F.col("component_a")) & may_link)
         found = _confirmed(pairs.select("a", F.col("doc_id").alias("b")).distinct(), texts)
         links = stored(found if links is None else links.union(found), "near-links")
