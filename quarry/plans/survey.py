@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import survey as S
+from quarry.sources.storage import run_folder, write_table
 from quarry.sources.tables import table
 
 SUMMARY_VIEW = "respondent summary"
@@ -61,6 +62,12 @@ def weighted_cohort_averages(spark: SparkSession, folder: str) -> DataFrame:
     return S.weighted_cohort_averages(S.one_per_respondent(summary))
 
 
+def activity_participation(spark: SparkSession, folder: str) -> DataFrame:
+    """For every activity and sex, the share of people who did it on the diary day and their hours, as a written table."""
+    people = S.one_per_respondent(_survey(spark, folder)).withColumn("sex", F.expr(S.SEX_SQL))
+    return write_table(S.activity_participation(people), run_folder(spark, "activity_participation"))
+
+
 def survey_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return S.quality_report(_survey(spark, folder))
 
@@ -171,6 +178,18 @@ RESPONDENT_ACTIVITY_LONG_SQL = """
     FROM long WHERE minutes > 0
 """
 
+ACTIVITY_PARTICIPATION_SQL = """
+    WITH once AS (SELECT DISTINCT ON (tucaseid) * FROM survey_responses),
+    long AS (UNPIVOT (SELECT tufnwgtp AS w, CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex, COLUMNS('^t[0-9]{6}$') FROM once)
+             ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes),
+    grouped AS (SELECT activity, minutes, w, unnest([sex, 'all']) AS grp FROM long)
+    SELECT activity, grp, count(*) AS n_respondents, count(*) FILTER (WHERE minutes > 0) AS n_engaged,
+           100 * coalesce(sum(w) FILTER (WHERE minutes > 0), 0) / nullif(sum(w), 0) AS pct_engaged,
+           sum(w * minutes / 60) / nullif(sum(w), 0) AS avg_hours,
+           sum(w * minutes / 60) FILTER (WHERE minutes > 0) / nullif(sum(w) FILTER (WHERE minutes > 0), 0) AS avg_hours_engaged
+    FROM grouped GROUP BY ALL
+"""
+
 COHORT_ACTIVITY_PROFILE_SQL = """
     WITH once AS (SELECT DISTINCT * FROM survey_responses WHERE telfs <= 4),
     long AS (SELECT * FROM (SELECT tucaseid, telfs, tesex, teage, COLUMNS('^t[0-9]{6}$') FROM once)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import joins
@@ -100,6 +100,41 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return current_passwords(_mails(spark, folder), _passwords(spark, folder))
 
 
+def _with_marks(text: str) -> Column:
+    """The characters of a text between a start and an end mark; the marks are no single characters."""
+    chars = F.when(F.length(text) > 0, F.split(F.col(text), "")).otherwise(F.array().cast("array<string>"))
+    return F.concat(F.array(F.lit("start")), chars, F.array(F.lit("end")))
+
+
+def _character_pairs(df: DataFrame) -> DataFrame:
+    """``df`` with one row for each two neighbouring characters a and b of ``pw``, marks included."""
+    marked = df.withColumn("_c", _with_marks("pw"))
+    pair = F.transform(F.sequence(F.lit(1), F.size("_c") - 1), lambda i: F.struct(
+        F.element_at("_c", i).alias("a"), F.element_at("_c", i + 1).alias("b")))
+    return marked.select(*df.columns, F.inline(pair))
+
+
+def account_password_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How risky each account's current password is: lines of the word list that equal it, accounts that share it, and its surprise in bits.
+
+    The surprise is that of the password's neighbouring characters under the word list's
+    pair frequencies (each raised by one); few bits mean easily guessed.  Each distinct password is rated once.
+    """
+    out = run_folder(spark, "account_password_risk")
+    current = write_table(_current(spark, folder).where("pw is not null").select("user_id", "pw"), f"{out}/current")
+    used = current.groupBy("pw").agg(F.count("*").alias("n_accounts"))
+    listed = table(spark, folder, "password_lines").where("value is not null").groupBy(F.col("value").alias("pw")).agg(F.count("*").alias("n_lines"))
+    listed = write_table(listed, f"{out}/listed")
+    pairs = write_table(_character_pairs(listed).groupBy("a", "b").agg(F.sum("n_lines").alias("n")), f"{out}/pairs")
+    after = pairs.groupBy("a").agg(F.sum("n").alias("n_a"))
+    # All characters of the list and both marks; every character is followed by something.
+    symbols = after.where("a <> 'start'").count() + 2
+    surprise = F.log2((F.coalesce("n_a", F.lit(0)) + symbols) / (F.coalesce("n", F.lit(0)) + 1))
+    bits = _character_pairs(used.select("pw")).join(pairs, ["a", "b"], "left").join(after, "a", "left").groupBy("pw").agg(F.sum(surprise).alias("bits"))
+    rated = used.join(bits, "pw").join(listed, "pw", "left")
+    return write_table(current.join(rated, "pw").select("user_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "n_accounts", "bits"), f"{out}/risk")
+
+
 def users_with_listed_passwords(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose current password is in the word list, with how many list lines hold it."""
     listed = table(spark, folder, "password_lines").groupBy(F.col("value").alias("pw")).agg(
@@ -195,3 +230,20 @@ PWNED_AND_SAFE_USERS_SQL = """
     SELECT m.user_id, m.email, p.pw, CASE WHEN p.user_id IS NOT NULL THEN 'pwned' ELSE 'safe' END AS status
     FROM user_mails m LEFT JOIN user_passwords p USING (user_id) ORDER BY m.user_id
 """
+
+ACCOUNT_PASSWORD_RISK_SQL = f"""
+    WITH {CURRENT_PASSWORDS_CTE},
+    texts AS (SELECT value AS t, count(*) AS n FROM password_lines WHERE value IS NOT NULL GROUP BY value),
+    marked AS (SELECT n, ['start'] || regexp_extract_all(t, '(?s).') || ['end'] AS c FROM texts),
+    moves AS (SELECT n, unnest(c[:-2]) AS a, unnest(c[2:]) AS b FROM marked),
+    pairs AS (SELECT a, b, sum(n) AS n FROM moves GROUP BY ALL),
+    firsts AS (SELECT a, sum(n) AS n FROM pairs GROUP BY a),
+    size AS (SELECT count(*) + 2 AS v FROM firsts WHERE a <> 'start'),
+    used AS (SELECT pw, count(*) AS n_accounts FROM cur WHERE pw IS NOT NULL GROUP BY pw),
+    pw_marked AS (SELECT pw, ['start'] || regexp_extract_all(pw, '(?s).') || ['end'] AS c FROM used),
+    pw_moves AS (SELECT pw, unnest(c[:-2]) AS a, unnest(c[2:]) AS b FROM pw_marked),
+    rated AS (SELECT pw, sum(log2((coalesce(f.n, 0) + v) / (coalesce(p.n, 0) + 1))) AS bits
+              FROM pw_moves m CROSS JOIN size LEFT JOIN pairs p USING (a, b) LEFT JOIN firsts f ON f.a = m.a GROUP BY pw)
+    SELECT cur.user_id, coalesce(t.n, 0) AS n_lines, u.n_accounts, r.bits
+    FROM cur JOIN used u USING (pw) JOIN rated r USING (pw) LEFT JOIN texts t ON t.t = cur.pw
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import articles, clusters, files, interest, passwords, postings, survey, users
+from quarry.plans import articles, clusters, files, interest, passwords, postings, survey, trends, users
 from tests.conftest import assert_same, duck_views
 
 CASES = [
@@ -67,6 +67,11 @@ CASES = [
     (survey.time_use_other_complement, survey.TIME_USE_OTHER_COMPLEMENT_SQL, True),
     (survey.respondent_time_summary, survey.RESPONDENT_TIME_SUMMARY_SQL, False),
     (survey.weighted_cohort_averages, survey.WEIGHTED_COHORT_AVERAGES_SQL, False),
+    (users.account_password_risk, users.ACCOUNT_PASSWORD_RISK_SQL, False),
+    (trends.posting_history, trends.POSTING_HISTORY_SQL, False),
+    (trends.monthly_language_trends, trends.MONTHLY_LANGUAGE_TRENDS_SQL, False),
+    (trends.tag_score_histogram, trends.TAG_SCORE_HISTOGRAM_SQL, False),
+    (survey.activity_participation, survey.ACTIVITY_PARTICIPATION_SQL, False),
     (clusters.seed_centres_stratified, postings.SEED_CENTRES_STRATIFIED_SQL, False),
 ]
 
