@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.encoding import text_encoder
-from quarry.llm.tables import running_totals
+from quarry.llm.tables import running_totals, stored
 from quarry.llm.words import text_slices
 from quarry.sources.tables import table
 
@@ -38,7 +38,8 @@ def length_histogram(docs: DataFrame) -> DataFrame:
     empty table has no rows.
     """
     counts = docs.groupBy(F.col("n_tokens").alias("length")).agg(F.count("*").alias("documents"))
-    counts = counts.withColumn("tokens", F.col("length") * F.col("documents"))
+    # Written, so that the texts are encoded once for all sums.
+    counts = stored(counts.withColumn("tokens", F.col("length") * F.col("documents")), "length-counts")
     sums = running_totals(counts, ["length"], {"_documents": "documents", "_tokens": "tokens"}, "length-histogram")
     totals = counts.agg(F.sum("documents").alias("all_documents"), F.sum("tokens").alias("all_tokens")).first()
     within = F.col("_documents") + F.col("documents")
