@@ -2,10 +2,9 @@
 
 Texts are turned into templates: numbers, capitalised words within a sentence (names) and units of
 measure become typed slots, all else stays as lower-case words.  Windows of
-template words are hash-joined against those of the benchmark, and each stretch
-that lines up with an item is then held against it word by word: the plain words
-must agree, and one slot value of the item must always meet the same value in the
-document.
+template words are hash-joined against those of the benchmark, and the text around
+each hit is then aligned with the item word by word: the plain words must agree, and
+one slot value of the item must always meet the same value in the document.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from quarry.sources.tables import table
 WINDOW = 8
 LEAST_PLAIN = 3
 LEAST_SHARE = 0.6
+VERBATIM = 13
+GAP = 3
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr hrs mph kmh w kw kwh v a hz % $ € £ "
          "inch inches foot feet yard yards mile miles meter meters metre metres gram grams kilogram kilograms pound pounds "
          "ounce ounces liter liters litre litres second seconds minute minutes hour hours day days week weeks month months "
@@ -93,57 +94,144 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = np.concatenate(([0], np.cumsum(~slots)))
         keep = at[(text_of[at] == text_of[at + WINDOW - 1]) & (plain[at + WINDOW] - plain[at] >= LEAST_PLAIN)] if len(at) else at
         hashes = window_hashes(codes, WINDOW)[keep].view(np.int64)
-        yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(text_of[keep])), pa.array((keep - first[text_of[keep]]).astype(np.int32)), pa.array(hashes)], ["id", "place", "window"])
+        yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(text_of[keep])), pa.array((keep - first[text_of[keep]]).astype(np.int32)),
+                                          pa.array(np.diff(first)[text_of[keep]].astype(np.int32)), pa.array(hashes)], ["id", "place", "n_words", "window"])
 
 
 def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """Every window of ``WINDOW`` template words with at least ``LEAST_PLAIN`` plain ones: key, place and hash."""
+    """Every window of ``WINDOW`` template words with at least ``LEAST_PLAIN`` plain ones: key, place, words of the text and hash."""
     rows = texts.select(F.col(key).cast("bigint").alias("id"), F.col("text").cast("string"))
-    return rows.mapInArrow(_windows, "id bigint, place int, window bigint").withColumnRenamed("id", key)
+    return rows.mapInArrow(_windows, "id bigint, place int, n_words int, window bigint").withColumnRenamed("id", key)
+
+
+def _aligned(same: np.ndarray) -> np.ndarray:
+    """The word of the text for each word of the item, or -1, so that most of them agree.
+
+    ``same`` tells which words of the item (rows) and the text (columns) agree.  Both are
+    read in order; words added or left out between two stretches cost ``GAP`` agreeing words.
+    """
+    words, width = same.shape
+    before = np.full((words, width), -1, np.int32)  # the cell that each cell goes on from
+    score = np.zeros(width, np.int64)
+    top, top_cell = np.zeros(width, np.int64), np.full(width, -1, np.int64)  # best cell so far of each column
+    columns = np.arange(width)
+    for row in range(words):
+        reached = np.zeros(width, np.int64)
+        if row:
+            reached[1:] = score[:-1]
+            before[row, 1:] = (row - 1) * width + columns[:-1]
+            best = np.maximum.accumulate(top)
+            at = np.maximum.accumulate(np.where(top == best, columns, 0))
+            jump = np.flatnonzero(best[:-1] - GAP > reached[1:]) + 1
+            reached[jump] = best[jump - 1] - GAP
+            before[row, jump] = top_cell[at[jump - 1]]
+        score = reached + same[row]
+        better = score > top
+        top[better], top_cell[better] = score[better], row * width + columns[better]
+    found = np.full(words, -1, np.int64)
+    cell = top_cell[top.argmax()]
+    while cell >= 0:
+        row, column = divmod(int(cell), width)
+        found[row] = column
+        cell = before[row, column]
+    return found
+
+
+def _longest_run(equal: np.ndarray, weight: np.ndarray) -> tuple[int, int, int]:
+    """Weight, length and first column of the heaviest run of equal words; ``weight`` is that of each row."""
+    heavy, length = np.zeros(equal.shape[1], np.int64), np.zeros(equal.shape[1], np.int64)
+    best = (0, 0, 0)
+    for row, value in zip(equal, weight.tolist(), strict=True):
+        heavy = np.where(row, np.concatenate(([0], heavy[:-1])) + value, 0)
+        length = np.where(row, np.concatenate(([0], length[:-1])) + 1, 0)
+        at = int(heavy.argmax())
+        if heavy[at] > best[0]:
+            best = (int(heavy[at]), int(length[at]), at - int(length[at]) + 1)
+    return best
+
+
+def _consistent(place: np.ndarray, same: np.ndarray, slots: np.ndarray, values: np.ndarray, own: np.ndarray) -> bool:
+    """Whether each slot value of the item meets one value only in the stretches that agree.
+
+    A stretch is a run of at least ``WINDOW`` agreeing words.  Slots at its edges don't
+    count: they may line up by chance, or with one part of a longer name.
+    """
+    breaks = np.flatnonzero(np.concatenate(([True], ~same[1:] | ~same[:-1] | (np.diff(place) != 1), [True])))
+    met = []
+    for low, high in zip(breaks[:-1].tolist(), breaks[1:].tolist(), strict=True):
+        plain = np.flatnonzero(~slots[low:high])
+        if high - low >= WINDOW and len(plain):
+            inner = np.arange(low + plain[0], low + plain[-1])
+            met.append(inner[slots[inner]])
+    at = np.concatenate([*met, np.zeros(0, np.int64)]).astype(np.int64)
+    pairs = np.unique(np.stack((values[at], own[place[at]])), axis=1)
+    return len(np.unique(pairs[0])) == pairs.shape[1]
+
+
+def _best_match(text: tuple[np.ndarray, ...], item: tuple[np.ndarray, ...], region: int) -> tuple[int, int, float, int] | None:
+    """Place, agreeing words, share and changed slots of the item in one region of the text, if it is there."""
+    codes, own, _, _ = text
+    wanted, values, slots, _ = item
+    begin = max(0, (region - 1) * len(wanted))
+    codes, own = (x[begin:(region + 3) * len(wanted)] for x in (codes, own))
+    equal = own == values[:, None]
+    same = (codes == wanted[:, None]) | equal
+    while True:
+        _, run, run_at = _longest_run(equal, np.ones(len(wanted), np.int64))
+        copied = run >= VERBATIM and _longest_run(equal, (~slots).astype(np.int64))[0] >= VERBATIM
+        place = _aligned(same)
+        there = np.flatnonzero(place >= 0)
+        agree = np.zeros(len(wanted), bool)
+        agree[there] = same[there, place[there]]
+        words = int(agree.sum())
+        enough = words >= LEAST_SHARE * len(wanted)
+        consistent = _consistent(place, agree, slots, values, own)
+        if enough and (consistent or copied):
+            slot = np.flatnonzero(agree & slots)
+            return begin + int(place[there[0]]), words, words / len(wanted), int((values[slot] != own[place[slot]]).sum())
+        if copied or run >= VERBATIM and consistent:
+            return begin + run_at, run, run / len(wanted), 0
+        if not enough and run < VERBATIM:
+            return None
+        # Another place in the region may hold the item without contradictions.
+        same[:, place[there]] = equal[:, place[there]] = False
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold each lined-up stretch against its item."""
+    """Hold the regions of each text that share windows with an item against the item."""
     for batch in batches:
         found = []
-        for doc_id, item_id, shift, text, item in zip(*(batch[c].to_pylist() for c in ("doc_id", "item_id", "shift", "text", "item")), strict=True):
-            codes, own, _, _ = template_words(pa.array([text]))
-            wanted, values, slots, _ = template_words(pa.array([item]))
-            low, high = max(0, -shift), min(len(wanted), len(codes) - shift)
-            here = slice(low + shift, high + shift)
-            same = (codes[here] == wanted[low:high]) | (own[here] == values[low:high])
-            slot = slots[low:high] & same
-            pairs = np.unique(np.stack((values[low:high][slot], own[here][slot])), axis=1)
-            consistent = len(np.unique(pairs[0])) == pairs.shape[1]
-            changed = int((values[low:high][slot] != own[here][slot]).sum())
-            found.append((doc_id, item_id, low + shift, int(same.sum()), float(same.sum() / len(wanted)), changed, consistent))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)] if found else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.bool_())],
-                                         ["doc_id", "item_id", "place", "words", "share", "changed_slots", "consistent"])
+        for doc_id, item_id, regions, text, item in zip(*(batch[c].to_pylist() for c in ("doc_id", "item_id", "regions", "text", "item")), strict=True):
+            words, wanted = template_words(pa.array([text])), template_words(pa.array([item]))
+            found += [(doc_id, item_id, *match) for region in regions if (match := _best_match(words, wanted, region))]
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)],
+                                         ["doc_id", "item_id", "place", "words", "share", "changed_slots"])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold a benchmark item, as it is or with other slot values.
-
-    One row per document and item with the best stretch: its first template word,
-    how many words agree and which share of the item that is (``LEAST_SHARE`` or
-    more), the number of changed slot values, and ``kind`` ('copy' without any, else
-    'reparameterised').  Stretches whose slot values contradict each other are
-    not reported.  Null and empty texts match nothing, nor do rows without an id or
+    """Documents that hold a benchmark item or a long part of it, as it is or with other slot values.
+
+    One row per document and item with the best match: its first template word,
+    how many words agree and which share of the item that is, the number of changed
+    slot values, and ``kind`` ('copy' without any, else 'reparameterised').  A match has
+    ``LEAST_SHARE`` of the item's words in order, with words added or left out in
+    between, or else ``VERBATIM`` words of it in a row.  Where slot values contradict each
+    other, slots prove nothing: only a run with ``VERBATIM`` plain words still counts.
+    Null and empty texts match nothing, nor do rows without an id or
     items with fewer than ``WINDOW`` template words; repeated rows count once.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").dropDuplicates(["item_id"])
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     # Written tables have a known size, so Spark broadcasts them only while they are small.
-    wanted = stored(template_windows(items, "item_id").withColumnRenamed("place", "item_place"), "benchmark-windows")
-    hits = template_windows(texts, "doc_id").join(wanted, "window")
-    lined_up = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.count("*").alias("windows"))
-    stretches = stored(lined_up, "benchmark-stretches")
-    sizes = wanted.groupBy("item_id").agg(F.count("*").alias("item_windows"))
-    # An item of n words has n - WINDOW + 1 windows, and each changed word spoils up to WINDOW of them.
-    likely = stretches.join(sizes, "item_id").where(F.col("windows") >= F.greatest(F.lit(1), F.col("item_windows") * 0.2))
-    compared = texts.join(likely, "doc_id").join(items.withColumnRenamed("text", "item"), "item_id").select("doc_id", "item_id", "shift", "text", "item")
-    found = compared.mapInArrow(_compare, "doc_id bigint, item_id bigint, place bigint, words bigint, share double, changed_slots bigint, consistent boolean")
-    best = found.where(F.col("consistent") & (F.col("share") >= LEAST_SHARE)).groupBy("doc_id", "item_id").agg(
+    wanted = stored(template_windows(items, "item_id").withColumnRenamed("place", "item_place").withColumnRenamed("n_words", "item_words"), "benchmark-windows")
+    hits = template_windows(texts, "doc_id").drop("n_words").join(wanted, "window")
+    # The text from one item's length before a region to two after it holds the whole match.
+    region = F.floor((F.col("place") - F.col("item_place")) / F.col("item_words")).cast("int")
+    regions = stored(hits.groupBy("doc_id", "item_id").agg(F.collect_set(region).alias("regions")), "benchmark-regions")
+    compared = texts.join(regions, "doc_id").join(items.withColumnRenamed("text", "item"), "item_id").select("doc_id", "item_id", "regions", "text", "item")
+    found = compared.mapInArrow(_compare, "doc_id bigint, item_id bigint, place bigint, words bigint, share double, changed_slots bigint")
+    best = found.groupBy("doc_id", "item_id").agg(
         F.max_by(F.struct("place", "words", "share", "changed_slots"), F.struct("words", -F.col("changed_slots"), -F.col("place"))).alias("best"))
     return best.select("doc_id", "item_id", "best.*", F.when(F.col("best.changed_slots") == 0, "copy").otherwise("reparameterised").alias("kind"))
 

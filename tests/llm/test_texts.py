@@ -85,6 +85,25 @@ def test_benchmark_items_are_found_with_other_values(spark, docs, no_docs):
     assert templates.benchmark_matches(no_docs, bench).count() == 0
 
 
+def test_benchmark_items_are_found_in_parts_and_with_words_added(spark):
+    # Made up for the test, like all names in it.
+    item = ("the old mill by the river grinds corn for the whole valley and when Anna brings 12 sacks in the morning "
+            "the miller keeps 3 of them as pay while his son carries flour back to her cart before noon")
+    words = item.split()
+    other = "nothing of this was ever written about a mill or a valley and 7 people with Carla said so twice"
+    rows = [
+        (1, item.replace("Anna", "Mary Ann").replace("12", "15").replace("by the river", "near that lake")),
+        (2, " ".join(words[:18] + ["always"] + words[18:])), (3, " ".join(words[:18] + words[19:])),
+        (4, f"{other} {' '.join(words[2:16])} {other}"), (5, f"{other} {' '.join(words[2:11])} {other}"), (6, other),
+        (7, f"{' '.join(words[:19])} and Anna saw 12 birds with Carla at 3 but 5 of them left"),
+    ]
+    bench = spark.createDataFrame([(70, item)], "item_id bigint, text string")
+    found = {r["doc_id"]: r for r in templates.benchmark_matches(spark.createDataFrame(rows, "doc_id bigint, text string"), bench).collect()}
+    assert found.keys() == {1, 2, 3, 4, 7}
+    assert (found[1]["kind"], found[2]["kind"], found[4]["kind"]) == ("reparameterised", "copy", "copy")
+    assert (found[2]["words"], found[3]["words"], found[4]["words"]) == (len(words), len(words) - 1, 14)
+
+
 def test_languages_are_told_apart(spark, no_docs):
     words = {"xx": "kalo miri tesu vano", "yy": "grumph schtark blorgt wrzt"}
     rows = [(i, " ".join(words[lang].split()[(i * 7 + k) % 4] for k in range(9)), lang) for i in range(120) for lang in ("xx", "yy")]
