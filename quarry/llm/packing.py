@@ -11,7 +11,6 @@ the pieces of its length.
 from __future__ import annotations
 
 import os
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -30,13 +29,15 @@ CAPACITY = 2048
 END_ID = 0
 _ANCHORS = 48
 _ROUNDS = 300
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, task_rank bigint"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, id_bytes binary, task int, task_rank bigint"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document: its ids and an end id, cut into runs of ``capacity`` if longer.
 
-    The first piece is the short one.  ``task_rank`` numbers the pieces of one length
+    The first piece is the short one.  ``id_bytes`` holds the lowest bytes of all its
+    tokens, then their second, third and fourth bytes: the upper ones are mostly zero
+    and take next to no room this way.  ``task_rank`` numbers the pieces of one length
     within the task that made them; the pieces are written, so the numbers stay.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -
             seen += np.bincount(length, minlength=capacity + 1)
             yield pa.RecordBatch.from_arrays([
                 rows["doc_id"].take(pa.array(doc)), pa.array(number, pa.int32()), pa.array(start), pa.array(length),
-                pa.array([zlib.crc32(ids[a:a + n]) for a, n in zip(at.tolist(), length.tolist(), strict=True)], pa.int64()),
+                pa.array([ids[a:a + n].view(np.uint8).reshape(-1, 4).T.tobytes() for a, n in zip(at.tolist(), length.tolist(), strict=True)], pa.binary()),
                 pa.array(np.full(len(doc), task, np.int32)), pa.array(ranks)], [c.split()[0] for c in _PIECES.split(", ")])
 
     return stored(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, _PIECES), "pieces")
@@ -174,12 +175,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         slot = rest[np.searchsorted(starts, length.to_numpy() << 44 | rank, side="right") - 1]
         return pa.StructArray.from_arrays([pa.array(slot[:, 1] + rank - slot[:, 0]), pa.array(np.ascontiguousarray(slot[:, 2]))], ["sequence_id", "offset"])
 
+    @F.arrow_udf("binary")
+    def tokens(id_bytes: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(x.as_buffer(), np.uint8).reshape(4, -1).T.tobytes() for x in id_bytes], pa.binary())
+
     placed = pieces.join(bases, ["length", "task"]).withColumn("_at", place("length", F.col("base") + F.col("task_rank")))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "_at.sequence_id", "_at.offset")
+    return placed.select("doc_id", "piece", "start", "length", tokens("id_bytes").alias("ids"), "_at.sequence_id", "_at.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Pack all documents; one row per piece with its place.
+    """Pack all documents; one row per piece with its token ids and its place.
+
+    ``ids`` has four bytes per token, the lowest first.  A sequence is the ``ids`` of its
+    pieces, joined in the order of ``offset``.
 
     A null text counts as empty and takes one token, the end id.  Every row is
     packed, whether its doc_id is null or repeated.
@@ -189,5 +197,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(table(spark, folder, "documents"))
+    """All documents packed into sequences of 2048 tokens, with a checksum for each piece's ids."""
+    packed = pack_documents(table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

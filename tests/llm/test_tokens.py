@@ -61,7 +61,7 @@ def test_store_round_trip(spark, docs, no_docs, ids, tokenizer):
 
 
 def test_packing_keeps_every_token_once(docs, no_docs, ids, tokenizer):
-    rows = packing.pack_documents(docs, tokenizer, 256).collect()
+    rows = packing.pack_documents(docs, tokenizer, 256).withColumn("ids_crc32", F.crc32("ids")).collect()
     pieces, sequences = {}, {}
     for r in rows:
         pieces.setdefault(r["doc_id"], []).append(r)
@@ -71,6 +71,7 @@ def test_packing_keeps_every_token_once(docs, no_docs, ids, tokenizer):
         found.sort(key=lambda r: r["piece"])
         assert [r["length"] for r in found[1:]] == [256] * (len(found) - 1)
         assert [r["start"] for r in found] == np.cumsum([0] + [r["length"] for r in found])[:-1].tolist()
+        assert [n for r in found for n in np.frombuffer(r["ids"], "<u4")] == ids[i]
         assert all(r["ids_crc32"] == crc(ids[i][r["start"]:r["start"] + r["length"]]) for r in found)
         assert sum(r["length"] for r in found) == len(ids[i])
     for found in sequences.values():
