@@ -10,7 +10,8 @@ smallest hash, and equal windows have equal anchors.
 2. The words around the other anchors form short segments.  Equal segments become
    one, with the smallest doc_id that has it.
 3. Each shard of segments gets an FM-index.  Backward search of every window
-   gives all its places and so the earliest document that has it.
+   gives all its places and so the earliest document that has it.  Anchors with too
+   many different segments for one index have their windows dealt out one by one.
 4. The answers go back to the documents by segment.
 """
 
@@ -141,6 +142,32 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _earliest(pa.Table.from_batches(waiting))
 
 
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of some segments, with its place in the segment and a hash of its words."""
+    for batch in batches:
+        data, ends = text_buffer(batch["words"].cast(pa.string()))
+        starts, stops, first = word_spans(data, ends)
+        hashes = window_hashes(span_hashes(data, starts, stops), WINDOW)
+        count = np.diff(first) - WINDOW + 1
+        row = np.repeat(np.arange(len(count)), count)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        yield pa.RecordBatch.from_arrays([batch["segment"].take(pa.array(row)), pa.array(place.astype(np.int32)), pa.array(hashes[first[row] + place].view(np.int64)),
+                                          batch["doc_id"].take(pa.array(row))], ["segment", "place", "window", "doc_id"])
+
+
+def _indexed(segments: DataFrame) -> DataFrame:
+    """The earliest document of each window, from indexes over whole anchors."""
+    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_shards, "segment bigint, earliest array<bigint>")
+
+
+def _dealt_out(segments: DataFrame) -> DataFrame:
+    """The same from the windows' hashes, so that no task needs all segments of an anchor."""
+    windows = segments.select("segment", "doc_id", "words").mapInArrow(_single_windows, "segment bigint, place int, window bigint, doc_id bigint")
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"))
+    ordered = F.array_sort(F.collect_list(F.struct("place", "earliest")))
+    return windows.join(first, "window").groupBy("segment").agg(ordered.alias("found")).select("segment", F.col("found.earliest").alias("earliest"))
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """The windows of each document that an earlier one has: doc_id and the windows' first words, ``windows``.
 
@@ -156,7 +183,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     around = texts.join(starts, "doc_id")
     worded = around.mapInArrow(_segments(True), "anchor bigint, segment bigint, doc_id bigint, words binary")
     distinct = stored(worded.groupBy("anchor", "segment").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words")), "segments")
-    found = stored(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_shards, "segment bigint, earliest array<bigint>"), "earliest")
+    common = stored(distinct.groupBy("anchor").count().where(F.col("count") > INDEX_SEGMENTS).select("anchor"), "common-anchors")
+    found = _indexed(distinct.join(F.broadcast(common), "anchor", "left_anti"))
+    if not common.isEmpty():
+        found = found.union(_dealt_out(distinct.join(F.broadcast(common), "anchor", "left_semi")))
+    found = stored(found, "earliest")
     placed = around.mapInArrow(_segments(False), "anchor bigint, segment bigint, doc_id bigint, start int")
     repeated = F.expr("transform(filter(sequence(0, size(earliest) - 1), i -> earliest[i] < doc_id), i -> start + i)")
     hits = placed.join(found, "segment").select("doc_id", repeated.alias("windows")).where("size(windows) > 0")

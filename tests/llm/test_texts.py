@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import duplicates, fingerprints, language, repeats, templates
 from quarry.llm.components import connected_components
+from tests.llm.conftest import sentence
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -54,6 +56,19 @@ def test_repeated_words_match_a_dictionary_of_windows(docs, no_docs, texts):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_surroundings_of_a_common_phrase_are_dealt_out(spark, docs, texts, monkeypatch):
+    rng = random.Random(3)
+    ends = [sentence(rng, 12) for _ in range(12)]
+    rows = [(i, f"{sentence(rng, 12)} all rights are reserved by us {ends[i % 12]}") for i in range(1000, 1020)]
+    both = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = lambda: {r["doc_id"]: sorted(r["windows"]) for r in repeats.repeated_windows(both).collect()}
+    want, given, index = found(), [], repeats._indexed
+    monkeypatch.setattr(repeats, "INDEX_SEGMENTS", 5)
+    monkeypatch.setattr(repeats, "_indexed", lambda segments: given.append(segments) or index(segments))
+    assert found() == want and any(i >= 1012 for i in want)
+    assert given[0].groupBy("anchor").count().agg(F.max("count")).first()[0] <= 5
+
+
 def test_sketches_estimate_overlap(spark, docs, texts):
     sketched = fingerprints.add_sketches(docs).select("doc_id", "sketch")
     other = sketched.select(F.col("doc_id").alias("other"), F.col("sketch").alias("b"))
