@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.words import text_buffer
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 200_000
 # Lead bytes of ASCII white space and of the longer characters some of which are white space.
 _MAYBE_SPACE = np.zeros(256, bool)
 _MAYBE_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0xC2, 0xE1, 0xE2, 0xE3]] = True

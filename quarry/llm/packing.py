@@ -29,20 +29,20 @@ CAPACITY = 2048
 END_ID = 0
 _ANCHORS = 48
 _ROUNDS = 300
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, id_bytes binary, task int, task_rank bigint"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, task_rank bigint"
+_SLICE_BYTES = 1 << 20
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document: its ids and an end id, cut into runs of ``capacity`` if longer.
 
-    The first piece is the short one.  ``id_bytes`` holds the lowest bytes of all its
-    tokens, then their second, third and fourth bytes: the upper ones are mostly zero
-    and take next to no room this way.  ``task_rank`` numbers the pieces of one length
-    within the task that made them; the pieces are written, so the numbers stay.
+    The first piece is the short one.  ``ids`` has four bytes per token, the lowest
+    first.  ``task_rank`` numbers the pieces of one length within the task that made
+    them; the pieces are written, so the numbers stay.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for rows in (rows for batch in batches for rows in text_slices(batch, size=8 << 20)):
+        for rows in (rows for batch in batches for rows in text_slices(batch, size=_SLICE_BYTES)):
             ids, ends = text_encoder(tokenizer).encode(rows["text"])
             ids = np.insert(ids, ends[1:], END_ID).astype("<u4")
             totals = np.diff(ends) + 1
@@ -52,7 +52,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -
             short = totals - (pieces - 1) * capacity
             start = np.where(number > 0, short[doc] + (number - 1) * capacity, 0)
             length = np.where(number > 0, capacity, short[doc])
-            at = (np.cumsum(totals) - totals)[doc] + start
+            borders = np.concatenate(([0], 4 * np.cumsum(length))).astype(np.int32)  # the pieces lie in ``ids`` one after another
             order = np.argsort(length, kind="stable")
             ranked = length[order]
             ranks = np.empty_like(length)
@@ -60,7 +60,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -
             seen += np.bincount(length, minlength=capacity + 1)
             yield pa.RecordBatch.from_arrays([
                 rows["doc_id"].take(pa.array(doc)), pa.array(number, pa.int32()), pa.array(start), pa.array(length),
-                pa.array([ids[a:a + n].view(np.uint8).reshape(-1, 4).T.tobytes() for a, n in zip(at.tolist(), length.tolist(), strict=True)], pa.binary()),
+                pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(borders), pa.py_buffer(ids)]),
                 pa.array(np.full(len(doc), task, np.int32)), pa.array(ranks)], [c.split()[0] for c in _PIECES.split(", ")])
 
     return stored(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, _PIECES), "pieces")
@@ -152,9 +152,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     made = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    bases = made.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    # Written first, so that Spark knows its size: the pieces are not shuffled while it is small enough to broadcast.
+    bases = stored(made.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")), "piece-ranks")
     counts = np.zeros(capacity + 1, np.int64)
-    for length, n in made.groupBy("length").agg(F.sum("n")).collect():
+    for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
     slots, first = [], 0  # a slot: (length, rank of its first piece, first sequence, offset)
     used = np.zeros(capacity + 1, np.int64)
@@ -175,12 +176,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         slot = rest[np.searchsorted(starts, length.to_numpy() << 44 | rank, side="right") - 1]
         return pa.StructArray.from_arrays([pa.array(slot[:, 1] + rank - slot[:, 0]), pa.array(np.ascontiguousarray(slot[:, 2]))], ["sequence_id", "offset"])
 
-    @F.arrow_udf("binary")
-    def tokens(id_bytes: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(x.as_buffer(), np.uint8).reshape(4, -1).T.tobytes() for x in id_bytes], pa.binary())
-
     placed = pieces.join(bases, ["length", "task"]).withColumn("_at", place("length", F.col("base") + F.col("task_rank")))
-    return placed.select("doc_id", "piece", "start", "length", tokens("id_bytes").alias("ids"), "_at.sequence_id", "_at.offset")
+    return placed.select("doc_id", "piece", "start", "length", "ids", "_at.sequence_id", "_at.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
