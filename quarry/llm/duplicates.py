@@ -11,8 +11,9 @@
 4. A document can only be linked by shingles that another document in a bucket has, too.
    Members that have too few of those for any link leave the bucket.
 5. A bucket links its members as stars: all members are compared with those that have
-   most of what many documents share, first with one, then with 32, 1,024 and so on, and
-   only across components and where the most that the two can share allows a link.  A
+   most of what many documents share, first with one, then with 128, 16,384 and so on, and
+   only across components and where the most that the two can share allows a link.  Each time,
+   the new links merge the components found so far.  A
    bucket is done when its members are one component or each pair was compared or
    ruled out, so no link between components is lost, while a large group of copies
    costs about one comparison per member.
@@ -34,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, renamed_components
 from quarry.llm.tables import stored
 from quarry.llm.words import mix, shingles, text_slices
 from quarry.sources.tables import table
@@ -43,6 +44,7 @@ BANDS = 42
 ROWS = 4
 LEAST_PERCENT = 75
 COMMON = 64
+WIDENING = 128
 _BINS = BANDS * ROWS
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -104,9 +106,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text"))
-    joined = pairs.join(other, "b").join(texts.withColumnRenamed("doc_id", "a"), "a")
-    return joined.select("a", "b", "text", "other_text").mapInArrow(_similar, "a bigint, b bigint")
+    """Links between the components ``a`` and ``b`` of the documents ``doc_a`` and ``doc_b`` that are similar."""
+    one = texts.select(F.col("doc_id").alias("doc_a"), "text")
+    other = texts.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("other_text"))
+    joined = pairs.join(other, "doc_b").join(one, "doc_a")
+    return joined.select("a", "b", "text", "other_text").mapInArrow(_similar, "a bigint, b bigint").distinct()
 
 
 def _most_shared(a: str, b: str) -> Column:
@@ -139,36 +143,36 @@ def _linkable(members: DataFrame, texts: DataFrame) -> DataFrame:
         F.struct((1 - F.col("common") / n).alias("uncommon"), (1 - shared / n).alias("own"), "doc_id").alias("turn"))
 
 
-def _links_between_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Confirmed links that join all near-duplicate sets: columns a and b, document ids."""
+def _linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Components of all near-duplicate sets: columns ``node`` and ``component``, both document ids."""
     buckets = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(buckets.join(shared, "bucket"), "bucket-members")
     contested = stored(members.select("doc_id").distinct(), "contested-ids")
     texts = stored(docs.join(contested, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "contested-texts")
-    links, width = None, 1
-    labelled = _linkable(members, texts).withColumn("component", F.col("doc_id"))
+    known = members.sparkSession.createDataFrame([], "node bigint, component bigint")
+    labelled, width = _linkable(members, texts).withColumn("component", F.col("doc_id")), 1
     while True:
         labelled = stored(labelled, "labelled-members")
         live = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
         active = stored(labelled.join(live, "bucket", "left_semi"), "live-buckets")
         if active.isEmpty():
-            break
+            return known
         rank = Window.partitionBy("bucket").orderBy("turn")
-        centres = active.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= width).select(
-            "bucket", F.col("doc_id").alias("a"), F.col("turn").alias("turn_a"), F.col("has").alias("has_a"), F.col("component").alias("component_a"))
+        centres = stored(active.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= width).select(
+            "bucket", F.col("doc_id").alias("doc_a"), F.col("turn").alias("turn_a"), F.col("has").alias("has_a"), F.col("component").alias("a")), "centres")
         most = _most_shared("has", "has_a")
         may_link = 100 * most >= LEAST_PERCENT * (F.col("has.n") + F.col("has_a.n") - most)
-        pairs = active.join(centres, "bucket").where((F.col("turn") > F.col("turn_a")) & (F.col("component") != F.col("component_a")) & may_link)
-        found = _confirmed(pairs.select("a", F.col("doc_id").alias("b")).distinct(), texts)
-        links = stored(found if links is None else links.union(found), "near-links")
-        known = connected_components(links)
+        pairs = active.join(centres, "bucket").where((F.col("turn") > F.col("turn_a")) & (F.col("component") != F.col("a")) & may_link)
+        links = stored(_confirmed(pairs.select("doc_a", F.col("doc_id").alias("doc_b"), "a", F.col("component").alias("b")).distinct(), texts), "near-links")
         done = centres.groupBy("bucket").agg(F.max("turn_a").alias("last"))
-        waiting = active.join(done, "bucket").where("turn > last").drop("last", "component")
-        labelled = waiting.join(known, waiting["doc_id"] == known["node"], "left").withColumn(
-            "component", F.coalesce("component", "doc_id")).drop("node")
-        width *= 32
-    return links if links is not None else members.sparkSession.createDataFrame([], "a bigint, b bigint")
+        labelled = active.join(done, "bucket").where("turn > last").drop("last")
+        if not links.isEmpty():
+            merged = connected_components(links)
+            known = stored(renamed_components(known, merged), "components")
+            labelled = labelled.join(merged, labelled["component"] == merged["node"], "left").select(
+                "bucket", "doc_id", "has", "turn", F.coalesce(merged["component"], labelled["component"]).alias("component"))
+        width *= WIDENING
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -185,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = worded.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     # The bands of each set come from one of its documents.
     owners = worded.join(sets.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"])
-    components = connected_components(_links_between_sets(owners, texts))
+    components = _linked_sets(owners, texts)
     named = sets.join(components, sets["first"] == components["node"], "left").select(
         "digest", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     return signed.drop("bands").join(named, ["digest", "n_shingles"], "left").select(
