@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.words import text_buffer
 
-CACHED_PIECES = 200_000
+CACHED_PIECES = 1_000_000
 # Lead bytes of ASCII white space and of the longer characters some of which are white space.
 _MAYBE_SPACE = np.zeros(256, bool)
 _MAYBE_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -54,21 +54,27 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = [0]
+        self.ends = np.zeros(1 << 16, np.int64)  # piece k has the ids from ends[k] to ends[k + 1]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[str]) -> np.ndarray:
+        """Encode new pieces and return their numbers."""
+        first = len(self.known)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        ends = np.cumsum(list(map(len, found))) + self.ends[-1]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + self.ends[first]
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.ends[-1]:ends[-1]] = list(itertools.chain.from_iterable(found))
-        self.known.update(zip(pieces, range(len(self.ends) - 1, len(self.ends) - 1 + len(pieces)), strict=True))
-        self.ends.extend(ends.tolist())
+        while len(self.ends) <= first + len(pieces):
+            self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
+        self.ids[self.ends[first]:ends[-1]] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, ends[-1] - self.ends[first])
+        self.ends[first + 1:first + 1 + len(pieces)] = ends
+        numbers = range(first, first + len(pieces))
+        self.known.update(zip(pieces, numbers, strict=True))
+        return np.arange(first, numbers.stop)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as one array, and the number of ids before each text (n + 1 values)."""
         if len(self.known) > CACHED_PIECES:
-            self.known, self.ends = {}, [0]
+            self.known = {}
         data, ends = text_buffer(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
@@ -76,11 +82,12 @@ class TextEncoder:
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data)))
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
-        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        starts = np.asarray(self.ends)
-        lengths = (starts[1:] - starts[:-1])[places]
+        numbers = np.fromiter(map(self.known.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
+        if len(new := np.flatnonzero(numbers < 0)):
+            numbers[new] = self._learn([distinct[i] for i in new.tolist()])
+        starts = self.ends[numbers]
+        places = coded.indices.to_numpy()
+        lengths = (self.ends[numbers + 1] - starts)[places]
         before = np.concatenate(([0], np.cumsum(lengths)))
         at = np.repeat(starts[places] - before[:-1], lengths) + np.arange(before[-1])
         return self.ids[at], before[np.searchsorted(cuts, ends)]
