@@ -47,19 +47,30 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_B
         start = stop
 
 
-def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and the number of words before each text (n + 1 values).
+def runs(inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every run of bytes that are ``inside``, and the number of runs before each text (n + 1 values).
 
-    Words never run on from one text into the next.
+    Runs never go on from one text into the next.
     """
-    inside = np.concatenate(([False], ~_SPACES[data], [False]))
-    borders = np.zeros(len(data) + 1, bool)
+    padded = np.concatenate(([False], inside, [False]))
+    borders = np.zeros(len(inside) + 1, bool)
     borders[ends] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | borders))
-    stops = np.flatnonzero(inside[:-1] & (~inside[1:] | borders))
+    starts = np.flatnonzero(padded[1:] & (~padded[:-1] | borders))
+    stops = np.flatnonzero(padded[:-1] & (~padded[1:] | borders))
     return starts, stops, np.searchsorted(starts, ends)
 
 
+def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and the number of words before each text (n + 1 values)."""
+    return runs(~_SPACES[data], ends)
+
+
+def lower_runs(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.LargeStringArray:
+    """The runs that ``runs`` found as strings, with A-Z in small letters."""
+    borders = np.concatenate(([0], np.cumsum(stops - starts)))
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(borders), pa.py_buffer(LOWER[data[inside]]))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values (the splitmix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
