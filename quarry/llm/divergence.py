@@ -26,8 +26,10 @@ from quarry.sources.tables import table
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
-BLOCK_TERMS = 512
+BLOCK_TERMS = 1024
 SIDE_SOURCES = 32
+LEVELS_AT_ONCE = 64
+SLICE_BYTES = 4 << 20
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _SIZE_ROW = -1  # in place of a word of a bitmap: the row tells a group's share of absent terms and the size of the block
@@ -35,28 +37,27 @@ _SIZE_ROW = -1  # in place of a word of a bitmap: the row tells a group's share
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term per group, summed over each slice of texts."""
-    for rows in (rows for batch in batches for rows in text_slices(batch)):
+    for rows in (rows for batch in batches for rows in text_slices(batch, size=SLICE_BYTES)):
         data, ends = text_buffer(rows["text"])
         inside = _LETTERS[data]
         starts, stops, first = runs(inside, ends)
         if not len(starts):
             continue
         terms = lower_runs(data, inside, starts, stops).dictionary_encode()
-        langs, sources = rows["lang"].dictionary_encode(), rows["source"].dictionary_encode()
-        group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+        groups = rows["group"].dictionary_encode()
+        group = groups.indices.to_numpy().astype(np.int64)
         n, text_of = len(terms.dictionary), np.repeat(np.arange(rows.num_rows), np.diff(first))
         in_texts, times = np.unique(text_of * n + terms.indices.to_numpy(), return_counts=True)
         found, at, docs = np.unique(group[in_texts // n] * n + in_texts % n, return_inverse=True, return_counts=True)
         group, term = np.divmod(found, n)
-        yield pa.RecordBatch.from_arrays([
-            langs.dictionary.take(pa.array(group // len(sources.dictionary))), sources.dictionary.take(pa.array(group % len(sources.dictionary))),
-            terms.dictionary.take(pa.array(term)).cast(pa.string()), pa.array(np.bincount(at, times).astype(np.int64)), pa.array(docs)],
-            ["lang", "source", "term", "n", "n_docs"])
+        yield pa.RecordBatch.from_arrays([groups.dictionary.take(pa.array(group)), terms.dictionary.take(pa.array(term)).cast(pa.string()),
+                                          pa.array(np.bincount(at, times).astype(np.int64)), pa.array(docs)], ["group", "term", "n", "n_docs"])
 
 
 def _share(n: str, total: str, terms: str) -> Column:
-    """The smoothed share in billionths; decimals keep it exact beyond 64 bits."""
-    return F.expr(f"1 + (1000000000BD * ({n} + 2)) div nullif({total} + 2 * {terms}, 0)")
+    """The smoothed share in billionths; counts that would overflow 64 bits go through decimals."""
+    part = f"({n} + 2) div nullif({total} + 2 * {terms}, 0)"
+    return F.expr(f"1 + if({n} < 9000000000, 1000000000L * {part}, 1000000000BD * {part})")
 
 
 def _difference(p: str, q: str) -> Column:
@@ -64,35 +65,46 @@ def _difference(p: str, q: str) -> Column:
 
 
 def _joint_sums(rows: pa.Table) -> pa.Table:
-    """The summed differences of all pairs of groups in one block of terms."""
+    """The summed differences of all pairs of groups in one block of terms.
+
+    Each pair starts with all terms absent on both sides, moves the terms of each bitmap
+    to their shares, and corrects those that both groups have by the joint cells.
+    """
     rows = rows.combine_chunks()
-    lang, (one, two) = rows["lang"][0].as_py(), (rows[c][0].as_py() for c in ("one", "two"))
+    lang, one, two = (rows[c][0].as_py() for c in ("lang", "one", "two"))
+    rows = rows.sort_by([("side", "ascending"), ("source", "ascending")])  # numbers the sources of side one first
     names = rows["source"].combine_chunks().dictionary_encode()
-    source, side, p, word, bits = names.indices.to_numpy(), *(rows[c].to_numpy() for c in ("side", "p", "word", "bits"))
-    size_row = word == _SIZE_ROW
-    absent, sides = np.zeros(len(names.dictionary), np.int64), np.zeros(len(names.dictionary), np.int64)
-    absent[source[size_row]], sides[source[size_row]] = p[size_row], side[size_row]
-    size = int(bits[size_row][0])
+    source, side, p, word, bits = names.indices.to_numpy().astype(np.int64), *(rows[c].to_numpy() for c in ("side", "p", "word", "bits"))
+    size_row, groups = word == _SIZE_ROW, len(names.dictionary)
+    absent = np.zeros(groups, np.int64)
+    absent[source[size_row]] = p[size_row]
+    size, ones = int(bits[size_row][0]), len(np.unique(source[side == one]))
     source, p, word, bits = (x[~size_row] for x in (source, p, word, bits))
-    levels, level = np.unique(source.astype(np.int64) << 32 | p, return_inverse=True)
-    bitmaps = np.zeros((len(levels), max(1, -(-size // 64))), np.uint64)
-    bitmaps[level, word] = bits.view(np.uint64)
-    shares, held = levels & 0xFFFFFFFF, np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
-    border = np.searchsorted(levels >> 32, np.arange(len(names.dictionary) + 1))
+    levels, level = np.unique(source << 32 | p, return_inverse=True)
+    bitmaps = np.zeros((max(1, -(-size // 64)), len(levels)), np.uint64)
+    bitmaps[word, level] = bits.view(np.uint64)
+    owner, shares, held = levels >> 32, levels & 0xFFFFFFFF, np.bitwise_count(bitmaps).sum(0, dtype=np.int64)
+    border = np.searchsorted(owner, np.arange(groups + 1))
     difference = lambda a, b: (a - b) ** 2 // (a + b)
     found = []
-    for a in np.flatnonzero(sides == one).tolist():
-        mine = slice(border[a], border[a + 1])
-        for b in np.flatnonzero(sides == two).tolist():
-            if one == two and b <= a:
-                continue
-            other = slice(border[b], border[b + 1])
-            joint = np.bitwise_count(bitmaps[mine, None] & bitmaps[None, other]).sum(2, dtype=np.int64)
-            only_a, only_b = held[mine] - joint.sum(1), held[other] - joint.sum(0)
-            value = (joint * difference(shares[mine, None], shares[None, other])).sum()
-            value += (only_a * difference(shares[mine], absent[b])).sum() + (only_b * difference(shares[other], absent[a])).sum()
-            value += (size - joint.sum() - only_a.sum() - only_b.sum()) * difference(absent[a], absent[b])
-            found += [(a, b, int(value)), (b, a, int(value))]
+    for a in range(ones):
+        others = np.arange(a + 1 if one == two else ones, groups)
+        if not len(others):
+            continue
+        there = slice(border[others[0]], None)
+        neither = difference(absent[a], absent)
+        only_there = difference(absent[a], shares[there]) - neither[owner[there]]
+        change = held[there] * only_there
+        value = size * neither
+        for begin in range(border[a], border[a + 1], LEVELS_AT_ONCE):
+            here = slice(begin, min(begin + LEVELS_AT_ONCE, border[a + 1]))
+            joint = sum(np.bitwise_count(w[here, None] & w[None, there]).astype(np.int64) for w in bitmaps)
+            only_here = difference(shares[here, None], absent[None]) - neither
+            value += held[here] @ only_here
+            both = difference(shares[here, None], shares[None, there]) - neither[owner[there]]
+            change += (joint * (both - only_here[:, owner[there]] - only_there)).sum(0)
+        np.add.at(value, owner[there], change)
+        found += [row for b in others.tolist() for row in ((a, b, int(value[b])), (b, a, int(value[b])))]
     a, b, value = (pa.array([row[i] for row in found], pa.int64()) for i in range(3))
     return pa.table({"lang": pa.array([lang] * len(found), pa.string()), "source": names.dictionary.take(a), "item": names.dictionary.take(b), "value": value})
 
@@ -100,8 +112,11 @@ def _joint_sums(rows: pa.Table) -> pa.Table:
 def _kept_counts(docs: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Kept terms of each language, their counts in each group, and all groups; every one with the totals its shares need."""
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts = stored(texts.mapInArrow(_term_counts, "lang string, source string, term string, n bigint, n_docs bigint").groupBy(
-        "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")), "term-counts")
+    # A group travels as one number, which makes the sums much cheaper than two names would.
+    texts = texts.withColumn("group", F.xxhash64("lang", "source"))
+    names = stored(texts.select("group", "lang", "source").distinct(), "group-names")
+    counts = texts.select("group", "text").mapInArrow(_term_counts, "group bigint, term string, n bigint, n_docs bigint")
+    counts = stored(counts.groupBy("group", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")).join(names, "group").drop("group"), "term-counts")
     terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= least_documents)
     terms = stored(terms.drop("n_docs"), "kept-terms")
     sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
@@ -111,7 +126,7 @@ def _kept_counts(docs: DataFrame, least_documents: int) -> tuple[DataFrame, Data
     terms = stored(blocked.withColumn("place", F.row_number().over(inside) - 1), "kept-terms")
     here = counts.drop("n_docs").join(terms, ["lang", "term"])
     totals = here.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes.drop("lang_total"), "lang", "left")
+    groups = names.drop("group").join(totals, ["lang", "source"], "left").join(sizes.drop("lang_total"), "lang", "left")
     groups = stored(groups.fillna(0, ["total", "terms"]), "groups")
     here = stored(here.join(groups.drop("terms"), ["lang", "source"]).withColumn("p", _share("n", "total", "terms")), "group-terms")
     return terms, here, groups

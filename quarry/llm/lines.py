@@ -1,54 +1,75 @@
 """Lines that many documents share (menus, footers, notices), dropped from all of them.
 
-1. Every text is split at its line breaks.  A line's key is the line without white
-   space at its ends and with A-Z in small letters; only digests of keys are shuffled.
+1. Every text is split at its line breaks.  A line's key is the hash of the line without
+   white space at its ends and with A-Z in small letters; only keys are shuffled.
 2. Each document counts once for each of its keys, folded within the tasks first.
-3. The digests of all lines are joined with those of the common keys.  The few keys that
-   make up much of all common lines are broadcast, so no task gets all lines of one key.
+3. All lines are joined with the common keys.  The few keys that make up much of all
+   common lines are broadcast, so no task gets all lines of one key.
 4. The places found go back to their documents, which are put together without them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
+from quarry.llm.words import mix, span_hashes, text_buffer, text_slices, word_spans
 from quarry.sources.tables import table
 
 LEAST_DOCUMENTS = 10
 LEAST_LENGTH = 1
 # A key with at least one in so many of all common lines is hot; there can't be more hot keys than this.
 HOT_KEYS = 10_000
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def _line_keys() -> Column:
-    lines = F.split(F.translate(_text(), _CAPITALS, _CAPITALS.lower()), "\n")
-    return F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")))
-
-
 def _row_digest() -> Column:
     """Tells rows apart by doc_id and text; rows equal in both lose the same lines."""
     return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), _text())))
 
 
-def common_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_length: int = LEAST_LENGTH) -> DataFrame:
-    """Digests of the line keys of ``least_length`` characters or more that are in ``least_documents`` documents or more, with their ``n``."""
-    keys = docs.select(F.explode(F.array_distinct(_line_keys())).alias("key")).where(F.char_length("key") >= least_length)
-    return keys.groupBy(F.unhex(F.md5("key")).alias("key")).agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
+def _line_keys(least_length: int):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in text_slices(batch)):
+            data, ends = text_buffer(rows["text"])
+            breaks = np.flatnonzero(data == 10)
+            starts, stops = np.sort(np.concatenate((ends[:-1], breaks + 1))), np.sort(np.concatenate((breaks, ends[1:])))
+            before = np.searchsorted(breaks, ends) + np.arange(len(ends))  # lines before each text
+            # A line reaches from its first word to the end of its last.
+            heads, tails, _ = word_spans(data, ends)
+            low, high = np.searchsorted(heads, starts), np.searchsorted(heads, stops) - 1
+            line = np.flatnonzero(high >= low)
+            starts, stops = heads[low[line]], tails[high[line]]
+            letters = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
+            long = letters[stops] - letters[starts] >= least_length
+            line, hashes = line[long], span_hashes(data, starts[long], stops[long], lower=True)
+            text_of = np.searchsorted(before, line, side="right") - 1
+            first = np.zeros(len(line), bool)
+            first[np.unique(mix(hashes + text_of.astype(np.uint64)), return_index=True)[1]] = True
+            yield pa.RecordBatch.from_arrays([rows["_row"].take(pa.array(text_of)), pa.array((line - before[text_of]).astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(first)],
+                                             ["_row", "place", "key", "first"])
+
+    return keys
+
+
+def line_keys(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
+    """The ``place`` and ``key`` of every line of ``least_length`` characters or more; ``first`` marks one line of each key per row."""
+    texts = docs.select(_row_digest().alias("_row"), _text().alias("text"))
+    return texts.mapInArrow(_line_keys(least_length), "_row binary, place int, key bigint, first boolean")
 
 
 def _common_places(docs: DataFrame, least_documents: int, least_length: int) -> DataFrame:
     """The places of common lines in each row that has any: columns ``_row`` and ``_places``."""
-    common = stored(common_lines(docs, least_documents, least_length), "common-lines")
-    lines = docs.select(_row_digest().alias("_row"), F.posexplode(_line_keys()).alias("place", "line")).where(F.char_length("line") >= least_length)
-    lines = stored(lines.select("_row", "place", F.unhex(F.md5("line")).alias("key")), "line-digests")
+    lines = stored(line_keys(docs, least_length), "line-keys")
+    common = stored(lines.where("first").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents), "common-lines")
     every = common.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     hot = F.col("n") * HOT_KEYS >= every
     found = lines.join(F.broadcast(common.where(hot)), "key").union(lines.join(common.where(~hot), "key"))

@@ -10,8 +10,9 @@ pivots, and near words are looked up by them:
 2. Of two near words, a pivot of the one whose prefix ends at the rarer pair lies
    in the other's prefix, too.  One edit leaves the word as it is on one side of the pivot, so
    both have that pair at the same distance from the start or from the end, with the same
-   letters up to there: that part of the word is the key of the index.
-3. Pairs of words that meet are compared letter by letter.
+   letters up to there.  That part is the key of the index, with the two letters at the
+   far end of the word; edits of those are found by the rest of the word.
+3. Pairs of words that meet are compared by the letters they have, then letter by letter.
 """
 
 from __future__ import annotations
@@ -87,8 +88,10 @@ def _pivots(counts: np.ndarray):
                 first = (cost == cheapest[np.arange(len(rows)), second - 2][:, None]).argmax(1)
                 places = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(prefix.sum(1)))).astype(np.int32)), pa.array(np.nonzero(prefix)[1].astype(np.int32)))
                 pivots = pa.ListArray.from_arrays(pa.array(np.arange(0, 2 * len(rows) + 1, 2, dtype=np.int32)), pa.array(np.column_stack((first, second)).ravel().astype(np.int32)))
+                # A bit for each letter that occurs an odd number of times: one edit changes two at most.
+                odd = np.bitwise_xor.reduce(np.left_shift(1, np.column_stack((pairs >> 8, pairs[:, -1] & 255)) & 63), axis=1)
                 chosen = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([chosen["word"], chosen["n"], pivots, places, pa.array(last)], ["word", "n", "pivots", "prefix", "last"])
+                yield pa.RecordBatch.from_arrays([chosen["word"], chosen["n"], pivots, places, pa.array(last), pa.array(odd)], ["word", "n", "pivots", "prefix", "last", "odd"])
 
     return choose
 
@@ -102,15 +105,16 @@ def near_words(words: DataFrame) -> DataFrame:
     counts = np.zeros(1 << 16, np.int64)
     for pair, n in words.mapInArrow(_pair_counts, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
         counts[pair] = n  # at most 65,536 rows, however many words there are
-    chosen = stored(words.mapInArrow(_pivots(counts), "word string, n bigint, pivots array<int>, prefix array<int>, last bigint"), "word-pivots")
+    chosen = stored(words.mapInArrow(_pivots(counts), "word string, n bigint, pivots array<int>, prefix array<int>, last bigint, odd bigint"), "word-pivots")
 
     def keyed(places: str) -> DataFrame:
-        at = chosen.select("word", "n", "last", F.explode(places).alias("at"))
-        start, end = F.expr("concat('<', substr(word, 1, at + 2))"), F.expr("concat('>', substr(word, at + 1))")
-        return at.select("word", "n", "last", F.explode(F.array(start, end)).alias("key"))
+        around = f"""transform({places}, at -> array(concat('<', left(word, at + 2), right(word, 2)), concat('>', left(word, 2), substr(word, at + 1))))"""
+        ends = "array(concat('[', left(word, size - 2)), concat('[', left(word, size - 1)), concat(']', right(word, size - 2)), concat(']', right(word, size - 1)))"
+        sized = chosen.withColumn("size", F.char_length("word"))
+        return sized.select("word", "n", "last", "odd", "size", F.explode(F.expr(f"array_union(flatten({around}), {ends})")).alias("key"))
 
     a, b = keyed("pivots").alias("a"), keyed("prefix").alias("b")
-    meet = a.join(b, "key").where("a.last <= b.last and abs(length(a.word) - length(b.word)) <= 1 and levenshtein(a.word, b.word, 1) = 1")
+    meet = a.join(b, "key").where("a.last <= b.last and abs(a.size - b.size) <= 1 and bit_count(a.odd ^ b.odd) <= 2 and levenshtein(a.word, b.word, 1) = 1")
     one, two = F.struct("a.word", "a.n"), F.struct("b.word", "b.n")
     return meet.select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two")).distinct().select(
         F.col("one.word").alias("a"), F.col("one.n").alias("a_n"), F.col("two.word").alias("b"), F.col("two.n").alias("b_n"))
