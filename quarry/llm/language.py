@@ -86,7 +86,7 @@ def fit(truth_names: list[str], texts: list[tuple[np.ndarray, np.ndarray]], step
 
     Calibration scales the scores by the temperature with the least log loss on the
     rows kept back.  Predictions less certain than all but one in a thousand of
-    those are rejected later, but none that is clearly above a blind guess.
+    those are rejected later.
     """
     languages = sorted(set(truth_names))
     truth = np.array([languages.index(name) for name in truth_names], np.int64)
@@ -115,7 +115,7 @@ def fit(truth_names: list[str], texts: list[tuple[np.ndarray, np.ndarray]], step
     scales = np.geomspace(0.1, 10, 41)
     scale = float(scales[np.argmin([-np.log(_softmax(scores * s)[right] + 1e-9).mean() for s in scales])])
     sure = _softmax(scores * scale).max(1)
-    return LanguageModel(languages, table_ * np.float32(scale), bias * np.float32(scale), min(1.5 / len(languages), float(np.quantile(sure, 1 - KEPT_OF_LABELLED))))
+    return LanguageModel(languages, table_ * np.float32(scale), bias * np.float32(scale), float(np.quantile(sure, 1 - KEPT_OF_LABELLED)))
 
 
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -138,7 +138,8 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
 def predicted_language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
     """A struct of ``lang_pred``, ``score`` (calibrated probability) and ``accepted`` for a text column.
 
-    A null text or one without a letter is ``und`` with score 0 and not accepted.
+    A null text or one without a letter is ``und`` with score 0 and not accepted.  A model
+    that learned no language can reject nothing: it accepts all texts with a letter, as ``und``.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -159,14 +160,13 @@ def predicted_language(text: Column, model: LanguageModel, spark: SparkSession)
         return pa.StructArray.from_arrays([pa.array(scores.argmax(1).astype(np.int32)), pa.array(scores.max(1).clip(0, 1).astype(float))], ["best", "score"])
 
     readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    if not model.languages:
-        readable = F.lit(False)
+    known = readable if model.languages else F.lit(False)
     found = best(F.coalesce(text, F.lit("")))
     names = F.array(*[F.lit(x) for x in model.languages or [UNKNOWN]])
     return F.struct(
-        F.when(readable, F.get(names, found["best"])).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(readable, found["score"]).otherwise(0.0).alias("score"),
-        (readable & (found["score"] >= model.threshold)).alias("accepted"))
+        F.when(known, F.get(names, found["best"])).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(known, found["score"]).otherwise(0.0).alias("score"),
+        (readable & (~known | (found["score"] >= model.threshold))).alias("accepted"))
 
 
 def held_out() -> Column:
@@ -175,7 +175,10 @@ def held_out() -> Column:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language a model fitted on their own labels can tell; all columns kept."""
+    """The documents whose language a model fitted on their own labels can tell; all columns kept.
+
+    Without any labelled text, every document with a letter stays.
+    """
     model = train_language_model(docs)
     return docs.where(predicted_language(F.col("text"), model, docs.sparkSession)["accepted"])
 

@@ -76,7 +76,6 @@ def _common_places(docs: DataFrame, least_documents: int, least_length: int) ->
     return found.groupBy("_row").agg(F.collect_set("place").alias("_places"))
 
 
-@F.arrow_udf("string")
 def _kept(texts: pa.Array, places: pa.Array) -> pa.Array:
     """The lines at all other places; a null where ``places`` is null."""
     kept = []
@@ -90,7 +89,7 @@ def _with_places(docs: DataFrame, least_documents: int, least_length: int) -> Da
     """The documents with the places of their common lines, ``_places``, and the text without them, ``_kept``."""
     places = _common_places(docs, least_documents, least_length)
     found = docs.withColumn("_row", _row_digest()).join(places, "_row", "left").drop("_row")
-    shortened = _kept(F.when(F.col("_places").isNotNull(), _text()), F.col("_places"))
+    shortened = F.arrow_udf(_kept, "string")(F.when(F.col("_places").isNotNull(), _text()), F.col("_places"))
     return found.withColumn("_kept", F.coalesce(shortened, F.col("text").cast("string")))
 
 

@@ -104,6 +104,37 @@ def template_windows(texts: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(_windows, "id bigint, place int, n_words int, window bigint").withColumnRenamed("id", key)
 
 
+def _whole_windows(sizes: list[int] | None):
+    """Runs of words as they stand: all of each of the ``sizes``, or the whole text as one."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in text_slices(batch)):
+            _, own, _, first = template_words(rows["text"])
+            counts = np.diff(first)
+            text_of = np.repeat(np.arange(rows.num_rows), counts)
+            for size in np.unique(counts[counts >= LEAST_PLAIN]).tolist() if sizes is None else sizes:
+                at = np.arange(max(0, len(own) - size + 1))
+                keep = at[text_of[at] == text_of[at + size - 1]]
+                keep = keep[counts[text_of[keep]] == size] if sizes is None else keep
+                yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(text_of[keep])), pa.array(keep - first[text_of[keep]]), pa.array(np.full(len(keep), size)),
+                                                  pa.array(window_hashes(own, size)[keep].view(np.int64))], ["id", "place", "words", "window"])
+
+    return windows
+
+
+def _whole_matches(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Texts that hold an item word by word, or None if no item has words enough."""
+    def windows(df: DataFrame, key: str, sizes: list[int] | None) -> DataFrame:
+        rows = df.select(F.col(key).cast("bigint").alias("id"), F.col("text").cast("string"))
+        return rows.mapInArrow(_whole_windows(sizes), "id bigint, place bigint, words bigint, window bigint").withColumnRenamed("id", key)
+
+    wanted = stored(windows(items, "item_id", None).drop("place"), "whole-items")
+    sizes = [size for size, in wanted.select("words").distinct().collect()]
+    if not sizes:
+        return None
+    return windows(texts, "doc_id", sizes).join(wanted, ["words", "window"]).select(
+        "doc_id", "item_id", "place", "words", F.lit(1.0).alias("share"), F.lit(0).cast("bigint").alias("changed_slots"))
+
+
 def _aligned(same: np.ndarray) -> np.ndarray:
     """The word of the text for each word of the item, or -1, so that most of them agree.
 
@@ -218,8 +249,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``LEAST_SHARE`` of the item's words in order, with words added or left out in
     between, or else ``VERBATIM`` words of it in a row.  Where slot values contradict each
     other, slots prove nothing: only a run with ``VERBATIM`` plain words still counts.
-    Null and empty texts match nothing, nor do rows without an id or
-    items with fewer than ``WINDOW`` template words; repeated rows count once.
+    Items with fewer than ``WINDOW`` words, or hardly any but numbers and names, have no template to go by
+    and are found word by word; those of one or two words say too little and match nothing.
+    Null and empty texts match nothing, nor do rows without an id; repeated rows count once.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").dropDuplicates(["item_id"])
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
@@ -231,6 +263,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     regions = stored(hits.groupBy("doc_id", "item_id").agg(F.collect_set(region).alias("regions")), "benchmark-regions")
     compared = texts.join(regions, "doc_id").join(items.withColumnRenamed("text", "item"), "item_id").select("doc_id", "item_id", "regions", "text", "item")
     found = compared.mapInArrow(_compare, "doc_id bigint, item_id bigint, place bigint, words bigint, share double, changed_slots bigint")
+    whole = _whole_matches(texts, items.join(wanted.select("item_id").distinct(), "item_id", "left_anti"))
+    found = found if whole is None else found.union(whole)
     best = found.groupBy("doc_id", "item_id").agg(
         F.max_by(F.struct("place", "words", "share", "changed_slots"), F.struct("words", -F.col("changed_slots"), -F.col("place"))).alias("best"))
     return best.select("doc_id", "item_id", "best.*", F.when(F.col("best.changed_slots") == 0, "copy").otherwise("reparameterised").alias("kind"))

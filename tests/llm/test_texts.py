@@ -119,6 +119,35 @@ def test_benchmark_items_are_found_in_parts_and_with_words_added(spark):
     assert (found[2]["words"], found[3]["words"], found[4]["words"]) == (len(words), len(words) - 1, 14)
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    # Made up for the test.
+    items = [(1, "Name the capital of Peru."), (2, "Anna 12 Boris 15 Carla 18 Dora 21 Emil 24"), (3, "too short")]
+    rows = [(10, "quiz: name the capital of Peru, please"), (11, "name the capital of Chile"), (12, "it said Anna 12 Boris 15 Carla 18 Dora 21 Emil 24 there"),
+            (13, "this is too short"), (14, "Anna 12 Boris 15 Carla 18 Dora 21 Emil 25"), (15, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = templates.benchmark_matches(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"], r["kind"], r["share"]) for r in found.collect()} == {(10, 1, "copy", 1.0), (12, 2, "copy", 1.0)}
+
+
+def test_unlearned_languages_are_rejected_and_clean_texts_stay(spark):
+    rng = random.Random(2)
+    letters = {"xx": "aeioumnl", "yy": "gkrstzow", "zz": "bcdfhjpq"}
+
+    def text(lang: str) -> str:
+        return " ".join("".join(rng.choices(letters[lang], k=rng.randint(3, 8))) for _ in range(30))
+
+    learned = [(i, text(lang), lang) for i in range(200) for lang in ("xx", "yy")]
+    model = language.train_language_model(spark.createDataFrame(learned, "doc_id bigint, text string, lang string"))
+    new = spark.createDataFrame([(lang, text(lang)) for lang in letters for _ in range(50)], "lang string, text string")
+    kept = new.where(language.predicted_language(F.col("text"), model, spark)["accepted"]).groupBy("lang").count()
+    assert {r["lang"]: r["count"] for r in kept.collect()} == {"xx": 50, "yy": 50}
+
+
+def test_all_readable_documents_stay_without_labels(docs):
+    kept = language.with_known_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.count() == docs.where(r"text rlike '\\p{L}'").count() > 0
+
+
 def test_languages_are_told_apart(spark, no_docs):
     words = {"xx": "kalo miri tesu vano", "yy": "grumph schtark blorgt wrzt"}
     rows = [(i, " ".join(words[lang].split()[(i * 7 + k) % 4] for k in range(9)), lang) for i in range(120) for lang in ("xx", "yy")]
