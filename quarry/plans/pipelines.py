@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering as K
 from quarry.operators import posts, survey, terms
+from quarry.plans.clusters import Settings, language_indexes, seed_centres
 from quarry.sources.articles import good_articles
 from quarry.sources.lines import scan_csv_inferred, scan_text_lines
 from quarry.sources.postings import current_postings
@@ -42,8 +43,7 @@ def _in_file_order(raw: DataFrame) -> DataFrame:
         "line_id", F.col("file_path").alias("file_name"), "landed_at", "value")
 
 
-def post_clusters_from_text(spark: SparkSession, path: str, vocab: DataFrame, k: int = 45,
-                            spread: int = 50000) -> DataFrame:
+def post_clusters_from_text(spark: SparkSession, path: str, vocab: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Posting text files (one posting per line, in landing order) → the cluster report.
 
     Plain text carries no landing time, so a repeated id keeps its last line in
@@ -51,11 +51,11 @@ def post_clusters_from_text(spark: SparkSession, path: str, vocab: DataFrame, k:
     """
     lines = _in_file_order(scan_text_lines(spark, path))
     scored = reliable_checkpoint(posts.question_high_scores(current_postings(lines)))
-    points = reliable_checkpoint(posts.distinct_points(posts.encode_vectors(scored, vocab, spread)))
-    n_langs = vocab.select("name").distinct().count()
-    centres = K.collect_centres(K.seed_stratified(points, k // n_langs))
-    run = K.kmeans(points, centres)
-    return K.cluster_summary(K.assign_nearest(points, run.centres), vocab, spread)
+    indexes = language_indexes(vocab)[:settings.languages]
+    vectors = posts.encode_vectors(scored, vocab, settings.spread).where(F.col("x").isin([i * settings.spread for i in indexes]))
+    points = reliable_checkpoint(posts.distinct_points(vectors))
+    run = K.kmeans(points, K.collect_centres(seed_centres(points, settings, len(indexes))), settings.threshold, settings.iterations)
+    return K.cluster_summary(K.assign_nearest(points, run.centres, xs=run.xs), vocab, settings.spread)
 
 
 def time_use_from_csv(spark: SparkSession, path: str, other: str = "documented") -> DataFrame:
