@@ -4,7 +4,7 @@ Inputs are current postings (one row per posting id).  One question can hold a
 large share of all answers, so every per-question aggregate is computed on the
 answers alone first (a partial aggregation that collapses the hot question inside
 each task) and only then joined to the one-row-per-id questions.  The full pairs
-join is a sort-merge join whose skewed partition adaptive execution splits.
+join deals the answers of such a question over several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import join_hot_keys
 from quarry.operators.vocabulary import distinct_vocabulary
 from quarry.sources.postings import ANSWER, QUESTION
 
@@ -32,12 +33,15 @@ def split_postings(current: DataFrame) -> DataFrame:
 
 
 def question_answer_pairs(current: DataFrame) -> DataFrame:
-    """Inner join of questions to their answers; orphans and unanswered questions drop out."""
+    """Inner join of questions to their answers; orphans and unanswered questions drop out.
+
+    ``current`` is a written table.  The answers of a hot question are dealt over several tasks.
+    """
     q = questions(current).select(F.col("id").alias("question_id"), F.col("score").alias("question_score"), "tag")
     a = answers(current).where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("question_id"), F.col("id").alias("answer_id"), F.col("score").alias("answer_score")
     )
-    return q.join(a, "question_id").select("question_id", "question_score", "tag", "answer_id", "answer_score")
+    return join_hot_keys(a, q, "question_id").select("question_id", "question_score", "tag", "answer_id", "answer_score")
 
 
 def by_question(current: DataFrame) -> DataFrame:

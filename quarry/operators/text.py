@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import char_ngrams, code_points, letters_only, nonempty_space_tokens, space_tokens
+from quarry.operators.joins import join_hot_keys
 
 
 def tokenize_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = (),
@@ -30,6 +31,19 @@ def word_counts(lines: DataFrame, value: str = "value", by: tuple[str, ...] = ()
     return tokens.groupBy(*by, "token").agg(F.count(F.lit(1)).alias("n"))
 
 
+def keywords(counts: DataFrame, articles: int, key: str, top: int = 10) -> DataFrame:
+    """The ``top`` words of each article by ``tf * ln(articles / df)``, rounded to 6 decimals; ties in binary word order.
+
+    ``counts`` is a written table of words per article (``key``, token, n).  Each task keeps its best
+    words of an article before the shuffle, and words that most articles hold are dealt
+    over several tasks.
+    """
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    scored = join_hot_keys(counts, spread, "token").withColumn("score", F.round(F.col("n") * F.log(F.lit(float(articles)) / F.col("df")), 6))
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "token"))).where(F.col("rank") <= top)
+    return ranked.select(key, "rank", F.col("token").alias("word"), F.col("n").alias("tf"), "df", "score")
+
+
 def most_frequent_first(counts: DataFrame, key: str = "token", n: str = "n") -> DataFrame:
     return counts.orderBy(F.desc(n), F.asc(key))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import nonempty_space_tokens
 from quarry.operators import terms, text
 from quarry.sources.articles import bad_article_lines, good_articles, parse_articles
-from quarry.sources.storage import run_folder, write_table
+from quarry.sources.storage import reliable_checkpoint, run_folder, write_table
 from quarry.sources.tables import table
 
 
@@ -101,6 +101,13 @@ def article_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return text.most_frequent_first(counts)
 
 
+def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each article apart from the rest of the dump, also written as a table."""
+    articles = _articles(spark, folder)
+    counts = reliable_checkpoint(text.word_counts(articles, "text", by=("line_id",)))
+    return write_table(text.keywords(counts, articles.count(), "line_id"), f"{run_folder(spark, 'article_keywords')}/keywords")
+
+
 def approx_distinct_article_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokens = _articles(spark, folder).select(F.explode(nonempty_space_tokens(F.col("text"))).alias("token"))
     return tokens.agg(F.approx_count_distinct("token", 0.01).cast("double").alias("n_distinct"))

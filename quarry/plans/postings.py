@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import posts
+from quarry.operators.vocabulary import distinct_vocabulary
 from quarry.sources.postings import (
     POSTING_SCHEMA,
     bad_posting_lines,
@@ -13,7 +14,7 @@ from quarry.sources.postings import (
     parse_postings,
     rows_from_fields,
 )
-from quarry.sources.storage import run_folder, write_table
+from quarry.sources.storage import reliable_checkpoint, run_folder, write_table
 from quarry.sources.tables import table, table_path
 
 # One percent of 2^32: the hash threshold of the reproducible question sample.
@@ -60,7 +61,7 @@ def split_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_answer_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return posts.question_answer_pairs(_current(spark, folder))
+    return posts.question_answer_pairs(reliable_checkpoint(_current(spark, folder)))
 
 
 def question_answer_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,13 +92,12 @@ def post_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
     current = current_postings(lines)
     n_current = current.agg(F.count(F.lit(1)).alias("current_postings"))
-    names = [r["name"] for r in _languages(spark, folder).select("name").distinct().collect()
-             if r["name"] is not None]
-    keyed = posts.by_question(current).where((F.col("n_questions") > 0) & (F.col("n_answers") > 0))
+    names = distinct_vocabulary(_languages(spark, folder)).select(F.col("name").alias("tag"), F.lit(True).alias("known"))
+    keyed = posts.by_question(current).where((F.col("n_questions") > 0) & (F.col("n_answers") > 0)).join(names, "tag", "left")
     answered = keyed.agg(
         F.count(F.lit(1)).alias("grouped"),
         F.count(F.lit(1)).alias("scored"),
-        F.count_if(F.col("tag").isin(names) if names else F.lit(False)).alias("vectors"),
+        F.count_if("known").alias("vectors"),
     )
     def rows(df: DataFrame, stages: list[str]) -> DataFrame:
         return df.select(F.explode(F.array(*[
@@ -116,7 +116,7 @@ def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_answers(spark: SparkSession, folder: str) -> DataFrame:
-    return posts.orphan_links(_current(spark, folder))
+    return posts.orphan_links(reliable_checkpoint(_current(spark, folder)))
 
 
 def tag_answer_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import joins
-from quarry.sources.storage import run_folder, write_table
+from quarry.sources.storage import reliable_checkpoint, run_folder, write_table
 from quarry.sources.tables import table
 from quarry.streaming.snapshots import commit_version, last_commit, read_version
 
@@ -140,8 +140,8 @@ def users_with_listed_passwords(spark: SparkSession, folder: str) -> DataFrame:
     listed = table(spark, folder, "password_lines").groupBy(F.col("value").alias("pw")).agg(
         F.count(F.lit(1)).alias("n_lines")
     )
-    current = _current(spark, folder).where(F.col("pw").isNotNull())
-    hits = current.join(listed, "pw")
+    current = reliable_checkpoint(_current(spark, folder).where(F.col("pw").isNotNull()))
+    hits = joins.join_hot_keys(current, listed, "pw")
     return hits.join(_mails(spark, folder), "user_id").select("user_id", "email", "pw", "n_lines")
 
 

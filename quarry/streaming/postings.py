@@ -9,6 +9,7 @@ repeated id never gathers in one task.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -89,24 +90,27 @@ def upsert_landed_files(spark: SparkSession, lines: DataFrame, table_dir: str,
 
 
 def stream_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                  schema: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+                  schema: str, bytes_per_trigger: int = 1 << 30,
+                  after: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Stream landing Parquet files from ``source_dir`` into the postings table.
 
     Each micro-batch is merged into a new committed version whose marker is the
     batch id; a batch replayed after a failure finds its commit and is skipped, so
-    no line is applied twice.  Runs until the source is drained, then returns the
-    current table.
+    no line is applied twice.  ``after`` gets the current table and the batch id after each
+    batch, and again for a batch that is replayed.  Runs until the source is
+    drained, then returns the current table.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         commit = last_commit(spark, table_dir)
         done = int(commit["marker"]) if commit else -1
-        if batch_id <= done:
-            return
-        version = (commit["version"] if commit else 0) + 1
-        quarantine = quarantine_folder(table_dir, version)
-        bad_posting_lines(batch, keep=QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantine)
-        merged = merge_postings(read_version(spark, commit, TABLE_SCHEMA), batch)
-        commit_version(spark, table_dir, merged, version, str(batch_id), quarantine)
+        if batch_id > done:
+            version = (commit["version"] if commit else 0) + 1
+            quarantine = quarantine_folder(table_dir, version)
+            bad_posting_lines(batch, keep=QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantine)
+            merged = merge_postings(read_version(spark, commit, TABLE_SCHEMA), batch)
+            commit_version(spark, table_dir, merged, version, str(batch_id), quarantine)
+        if after is not None:
+            after(current_table(spark, table_dir), batch_id)
 
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir)
     query = (
