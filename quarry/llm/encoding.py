@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.words import text_buffer
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 250_000
 # Lead bytes of ASCII white space and of the longer characters some of which are white space.
 _MAYBE_SPACE = np.zeros(256, bool)
 _MAYBE_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -46,7 +46,7 @@ class TextEncoder:
     Texts are cut where no token reaches over, equal pieces are encoded once by
     the library, and the ids are put together again; the result equals that of
     encoding whole texts, at a fraction of the time.
-    At most ``CACHED_PIECES`` pieces are remembered from one batch to the next.
+    When more than ``CACHED_PIECES`` are known, those that came up in one batch only are forgotten.
     """
 
     def __init__(self, path: str) -> None:
@@ -55,6 +55,19 @@ class TextEncoder:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)  # piece k has the ids from ends[k] to ends[k + 1]
+        self.uses = np.zeros(1 << 16, np.int32)  # in how many batches piece k came up
+
+    def _forget(self) -> None:
+        """Keep the pieces that came up most often, half of ``CACHED_PIECES`` at most."""
+        uses = self.uses[:len(self.known)]
+        least = max(2, int(np.partition(uses, -CACHED_PIECES // 2)[-CACHED_PIECES // 2]) + 1)
+        kept = np.flatnonzero(uses >= least)
+        pieces = list(self.known)  # in the order of their numbers
+        starts, lengths = self.ends[kept], self.ends[kept + 1] - self.ends[kept]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        self.known = {pieces[k]: i for i, k in enumerate(kept.tolist())}
+        self.ids = np.append(self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])], np.zeros(1 << 16, np.uint32))
+        self.ends, self.uses = np.append(ends, np.zeros(1 << 16, np.int64)), np.append(uses[kept], np.zeros(1 << 16, np.int32))
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
         """Encode new pieces and return their numbers."""
@@ -65,6 +78,8 @@ class TextEncoder:
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
         while len(self.ends) <= first + len(pieces):
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
+        while len(self.uses) <= first + len(pieces):
+            self.uses = np.concatenate((self.uses, np.zeros_like(self.uses)))
         self.ids[self.ends[first]:ends[-1]] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, ends[-1] - self.ends[first])
         self.ends[first + 1:first + 1 + len(pieces)] = ends
         numbers = range(first, first + len(pieces))
@@ -74,7 +89,7 @@ class TextEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as one array, and the number of ids before each text (n + 1 values)."""
         if len(self.known) > CACHED_PIECES:
-            self.known = {}
+            self._forget()
         data, ends = text_buffer(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
@@ -85,6 +100,7 @@ class TextEncoder:
         numbers = np.fromiter(map(self.known.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
         if len(new := np.flatnonzero(numbers < 0)):
             numbers[new] = self._learn([distinct[i] for i in new.tolist()])
+        self.uses[numbers] += 1
         starts = self.ends[numbers]
         places = coded.indices.to_numpy()
         lengths = (self.ends[numbers + 1] - starts)[places]

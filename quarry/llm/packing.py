@@ -41,7 +41,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for rows in (rows for batch in batches for rows in text_slices(batch)):
+        for rows in (rows for batch in batches for rows in text_slices(batch, size=2 << 20)):
             ids, ends = text_encoder(tokenizer).encode(rows["text"])
             ids = np.insert(ids, ends[1:], END_ID).astype("<u4")
             totals = np.diff(ends) + 1

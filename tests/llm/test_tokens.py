@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import lengths, packing, tokenstore
+from quarry.llm import encoding, lengths, packing, tokenstore
 from quarry.llm.encoding import text_encoder
 from quarry.llm.hashindex import HashIndex
 from quarry.sources.storage import run_folder
@@ -35,6 +35,15 @@ def test_pieces_encode_like_whole_texts(tokenizer):
         assert found[ends[i]:ends[i + 1]].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_forgotten_pieces_are_learned_again(tokenizer, texts, monkeypatch):
+    monkeypatch.setattr(encoding, "CACHED_PIECES", 40)
+    encoder = encoding.TextEncoder(tokenizer)
+    for _ in range(3):
+        for text in texts.values():
+            ids, _ = encoder.encode(pa.array([text]))
+            assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_hash_index_is_minimal_and_perfect():
     keys = np.random.default_rng(1).choice(10**9, 20_000, replace=False) - 5 * 10**8
     index = HashIndex.build(keys)
