@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import functools
+import ctypes
+import gc
 import itertools
 import os
+import threading
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 from quarry.llm.words import text_buffer
 
 CACHED_PIECES = 250_000
+IDLE_SECONDS = 3
 # Lead bytes of ASCII white space and of the longer characters some of which are white space.
 _MAYBE_SPACE = np.zeros(256, bool)
 _MAYBE_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -109,7 +112,31 @@ class TextEncoder:
         return self.ids[at], before[np.searchsorted(cuts, ends)]
 
 
-@functools.lru_cache(maxsize=2)
+_encoders: dict[str, TextEncoder] = {}
+_idle: list[threading.Timer] = []
+
+
+def _release() -> None:
+    """Drop all encoders and give their memory back to the system."""
+    _encoders.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # other C libraries do it by themselves
+        trim(0)
+
+
 def text_encoder(path: str) -> TextEncoder:
-    """The encoder of one tokenizer file, kept for the life of a Python worker."""
-    return TextEncoder(path)
+    """The encoder of one tokenizer file, kept between the tasks of a Python worker.
+
+    It is dropped ``IDLE_SECONDS`` after its last use, so that the stages after that,
+    which run in the same workers, have the memory.
+    """
+    while _idle:
+        _idle.pop().cancel()
+    if path not in _encoders:
+        _encoders[path] = TextEncoder(path)
+    timer = threading.Timer(IDLE_SECONDS, _release)
+    timer.daemon = True
+    timer.start()
+    _idle.append(timer)
+    return _encoders[path]
