@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
 import gc
 import itertools
 import os
@@ -12,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quarry.llm.words import text_buffer
+from quarry.llm.words import return_memory, text_buffer
 
 CACHED_PIECES = 250_000
 IDLE_SECONDS = 3
@@ -120,9 +119,7 @@ def _release() -> None:
     """Drop all encoders and give their memory back to the system."""
     _encoders.clear()
     gc.collect()
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # other C libraries do it by themselves
-        trim(0)
+    return_memory()
 
 
 def text_encoder(path: str) -> TextEncoder:

@@ -8,6 +8,7 @@ without decoding them.  Every function works on whole columns of an Arrow batch;
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,13 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their stage, and others need the room."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # other C libraries do it by themselves
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``size`` bytes of text each, one row at least."""
     _, ends = text_buffer(batch.column(column))
@@ -45,6 +53,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_B
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, side="right")) - 1)
         yield batch.slice(start, stop - start)
         start = stop
+    return_memory()
 
 
 def runs(inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
