@@ -119,7 +119,8 @@ def _kept_counts(docs: DataFrame, least_documents: int) -> tuple[DataFrame, Data
     counts = stored(counts.groupBy("group", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")).join(names, "group").drop("group"), "term-counts")
     terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= least_documents)
     terms = stored(terms.drop("n_docs"), "kept-terms")
-    sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    # Written, so that Spark sees how small it is and does not deal all terms out by language to join it.
+    sizes = stored(terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")), "lang-sizes")
     # Terms are dealt to blocks by hash and numbered within them, so no task sees all terms.
     blocked = terms.join(sizes, "lang").withColumn("block", F.expr(f"pmod(xxhash64(term), terms div {BLOCK_TERMS} + 1)"))
     inside = Window.partitionBy("lang", "block").orderBy("term")
@@ -141,7 +142,7 @@ def _pair_sums(terms: DataFrame, here: DataFrame, groups: DataFrame) -> DataFram
         "lang", "source", F.coalesce("block", F.lit(0)).alias("block"), F.coalesce(_share("0", "total", "terms"), F.lit(1)).alias("p"),
         F.lit(_SIZE_ROW).cast("bigint").alias("word"), F.coalesce("size", F.lit(0)).alias("bits"))
     # A task takes two sides of about SIDE_SOURCES sources each, however many sources there are.
-    sides = groups.groupBy("lang").agg((F.expr(f"count(*) div {SIDE_SOURCES}") + 1).alias("sides"))
+    sides = stored(groups.groupBy("lang").agg((F.expr(f"count(*) div {SIDE_SOURCES}") + 1).alias("sides")), "source-sides")
     dealt = bitmaps.unionByName(absent).join(sides, "lang").withColumn("side", F.expr("pmod(xxhash64(source), sides)"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("sides") - 1)))
     dealt = dealt.select("lang", "source", "block", "p", "word", "bits", "side", F.least("side", "_other").alias("one"), F.greatest("side", "_other").alias("two"))
