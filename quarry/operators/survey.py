@@ -250,11 +250,11 @@ def cohort_activity_profile(df: DataFrame, key: str = "tucaseid") -> DataFrame:
 
 
 def weighted_cohort_averages(summary: DataFrame, weight: str = "tufnwgtp") -> DataFrame:
-    """Weighted mean hours per cohort over non-null values, and the cohort's total weight."""
+    """Weighted mean hours per cohort over non-null values, null if their weights add up to 0, and the cohort's total weight."""
     w = F.col(weight)
     aggs = []
     for c in HOUR_COLUMNS:
-        aggs.append((F.sum(F.when(F.col(c).isNotNull(), w * F.col(c))) / F.sum(F.when(F.col(c).isNotNull(), w))).alias(c))
+        aggs.append((F.sum(F.when(F.col(c).isNotNull(), w * F.col(c))) / F.nullif(F.sum(F.when(F.col(c).isNotNull(), w)), F.lit(0))).alias(c))
     return summary.groupBy(*COHORT).agg(*aggs, F.sum(w).alias("total_weight"))
 
 
@@ -285,7 +285,10 @@ def quality_report(df: DataFrame, key: str = "tucaseid") -> DataFrame:
 
 
 def inferred_type_names(df: DataFrame) -> DataFrame:
-    """(position, column_name, inferred_type) with int, bigint, double or string per column."""
-    names = {T.IntegerType: "int", T.LongType: "bigint", T.DoubleType: "double"}
+    """(position, column_name, inferred_type) with int, bigint, double or string per column.
+
+    Spark infers a decimal for long numbers without a fraction; they are doubles here.
+    """
+    names = {T.IntegerType: "int", T.LongType: "bigint", T.DoubleType: "double", T.DecimalType: "double"}
     rows = [(i + 1, f.name, names.get(type(f.dataType), "string")) for i, f in enumerate(df.schema.fields)]
     return df.sparkSession.createDataFrame(rows, "position int, column_name string, inferred_type string")

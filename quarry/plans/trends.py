@@ -30,13 +30,13 @@ def posting_history(spark: SparkSession, folder: str) -> DataFrame:
     write_table(bad_posting_lines(lines), f"{out}/quarantine")
     in_order = Window.partitionBy("id").orderBy("landed_at", "line_id")
     fields = F.struct(*[c for c in POSTING_COLUMNS if c != "id"])
-    begun = good_postings(lines).withColumn("_before", F.lag(fields).over(in_order)).where(
+    begun = good_postings(lines, type_as="bigint").withColumn("_before", F.lag(fields).over(in_order)).where(
         F.col("_before").isNull() | ~F.col("_before").eqNullSafe(fields))
     return write_table(begun.select(
         "id",
         F.row_number().over(in_order).alias("version"),
         "line_id",
-        F.col("posting_type").cast("bigint").alias("posting_type"),
+        "posting_type",
         "accepted_answer", "parent_id", "score", "tag",
         F.col("landed_at").alias("valid_from"),
         F.lead("landed_at").over(in_order).alias("valid_to"),

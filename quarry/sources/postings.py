@@ -34,14 +34,16 @@ QUESTION, ANSWER = 1, 2
 LINE_PATTERN = r"(?s)\A-?[0-9]+,-?[0-9]+,(-?[0-9]+)?,(-?[0-9]+)?,-?[0-9]+(,.*)?\z"
 
 
-def parse_postings(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def parse_postings(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",),
+                   type_as: str = "int") -> DataFrame:
     """Every line with ``ok`` and the six typed fields (all null on a bad line).
 
     One regex checks the shape of the whole line; the numeric fields are then cast
     with ``try_cast`` only on lines of the right shape, so the only remaining way to
     fail is a value beyond 64 bits.  Dropping trailing empty fields never changes
     the outcome: a good line needs a non-empty score in field 5, and an empty sixth
-    field is no tag either way, so the line is split at most 7 ways.
+    field is no tag either way, so the line is split at most 7 ways.  A posting type that
+    ``type_as`` can't hold is null.
     """
     v = F.col(value)
     shaped = lines.select(*keep, v.rlike(LINE_PATTERN).alias("_shape"), F.split(v, ",", 7).alias("_f"))
@@ -63,7 +65,7 @@ def parse_postings(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
         F.lit(False),
     )
     flagged = typed.select("*", ok.alias("ok"))
-    parsed = [F.col("_v0").try_cast("int"), F.col("_v1"), F.col("_v2"), F.col("_v3"), F.col("_v4"), F.col("_tag")]
+    parsed = [F.col("_v0").try_cast(type_as), F.col("_v1"), F.col("_v2"), F.col("_v3"), F.col("_v4"), F.col("_tag")]
     return flagged.select(
         *keep,
         "ok",
@@ -71,8 +73,8 @@ def parse_postings(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
     )
 
 
-def good_postings(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "landed_at")) -> DataFrame:
-    return parse_postings(lines, keep=keep).where("ok").drop("ok")
+def good_postings(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "landed_at"), type_as: str = "int") -> DataFrame:
+    return parse_postings(lines, keep=keep, type_as=type_as).where("ok").drop("ok")
 
 
 def bad_posting_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name", "value")) -> DataFrame:
