@@ -209,17 +209,15 @@ def compare_runs(points: DataFrame, runs: list[KMeansRun]) -> DataFrame:
     Clusters with points, points with multiplicity, those in the most common x of their cluster, and the
     sum and median of the squared distances to the nearest centre.
     """
-    def distance(run: KMeansRun, cid: str) -> str:
-        gaps = [f"cast(cast({value} as decimal(38,0)) - case {cid} {' '.join(f'when {c.cluster_id} then {getattr(c, axis)}BD' for c in run.centres)} end as double)"
-                for axis, value in (("x", f"x * {run.scale}"), ("y", "y"))]
-        return f"{gaps[0]} * {gaps[0]} + {gaps[1]} * {gaps[1]}"
-
     there = [(i, run) for i, run in enumerate(runs) if run.centres]
     if not there:
         return points.sparkSession.createDataFrame([], "run int, n_clusters bigint, n_vectors bigint, n_dominant bigint, total_dist double, median_dist double")
     cells = [f"named_struct('run', {i}, 'cid', {_nearest_sql(run.centres, run.xs, run.scale)})" for i, run in there]
     placed = points.select("x", "y", "w", F.explode(F.expr(f"array({', '.join(cells)})")).alias("at")).where("at.cid is not null").select("x", "y", "w", "at.*")
-    far = placed.withColumn("dist", F.expr(f"case run {' '.join(f'when {i} then ' + distance(run, 'cid') for i, run in there)} end"))
+    rows = [(i, c.cluster_id, run.scale, c.x, c.y) for i, run in there for c in run.centres]
+    centres = F.broadcast(points.sparkSession.createDataFrame(rows, "run int, cid int, scale bigint, cx bigint, cy bigint"))  # k rows for each run
+    dx, dy = F.expr("double(x * scale - cx)"), F.expr("double(cast(y as decimal(20,0)) - cy)")
+    far = placed.join(centres, ["run", "cid"]).withColumn("dist", dx * dx + dy * dy)
     sizes = placed.groupBy("run", "cid", "x").agg(F.sum("w").alias("n")).groupBy("run", "cid").agg(F.sum("n").alias("n"), F.max("n").alias("top"))
     clusters = sizes.groupBy("run").agg(F.count("*").alias("n_clusters"), F.sum("n").cast("bigint").alias("n_vectors"), F.sum("top").cast("bigint").alias("n_dominant"))
     medians = weighted_middle(far, "run", "dist").select("run", ((F.col("lo") + F.col("hi")) / 2).alias("median_dist"))
