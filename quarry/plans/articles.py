@@ -44,9 +44,13 @@ def term_doc_count(spark: SparkSession, folder: str, term: str = "Java") -> Data
     return terms.term_doc_count(_articles(spark, folder), term)
 
 
+def _index(spark: SparkSession, folder: str) -> DataFrame:
+    return write_table(terms.index_blocks(_mentions(spark, folder)), f"{run_folder(spark, 'term_inverted_index')}/index")
+
+
 def term_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
-    index = terms.inverted_index(_mentions(spark, folder)).select("name", "n_docs", "line_ids")
-    return write_table(index, f"{run_folder(spark, 'term_inverted_index')}/index")
+    """Every mentioned term with its articles; the index is written in blocks, which the result puts together."""
+    return terms.inverted_index(_index(spark, folder)).select("name", "n_docs", "line_ids")
 
 
 def rank_terms_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +62,7 @@ def rank_terms_present(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_terms_from_index(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.rank_terms_from_index(terms.inverted_index(_mentions(spark, folder)))
+    return terms.rank_terms_from_index(_index(spark, folder))
 
 
 def article_term_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,9 @@ Both paths use the same merge: parse the new lines, keep the latest good line pe
 posting id (by landed_at, then line_id), union with the previous version and keep
 the latest per id again.  The merge is a partial aggregation keyed by id, so a
 repeated id never gathers in one task.
+
+A batch writes the postings that it changes, not the whole table; the versions are merged on
+reading, and into one again after every ``FOLD_EVERY`` batches.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.postings import POSTING_COLUMNS, bad_posting_lines, good_postings, latest_per_key, parse_postings
-from quarry.streaming.snapshots import commit_version, last_commit, read_version
+from quarry.streaming.snapshots import FOLD_EVERY, commit_version, last_commit, read_all_versions, version_folders
 
 TABLE_SCHEMA = (
     "posting_type int, id bigint, accepted_answer bigint, parent_id bigint, score bigint, tag string, "
@@ -25,25 +28,31 @@ TABLE_SCHEMA = (
 QUARANTINE_COLUMNS = ("line_id", "file_name", "landed_at", "value")
 
 
-def merge_postings(previous: DataFrame, lines: DataFrame) -> DataFrame:
-    """The current postings after applying ``lines`` on top of ``previous``."""
-    return merge_parsed(previous, good_postings(lines, keep=("line_id", "landed_at")))
+def _table_rows(good: DataFrame) -> DataFrame:
+    """Parsed good lines, with their line_id and landed_at, as rows of the table."""
+    return good.select(*POSTING_COLUMNS, F.col("line_id").alias("last_line_id"), "landed_at")
 
 
-def merge_parsed(previous: DataFrame, good: DataFrame) -> DataFrame:
-    """Like ``merge_postings`` for lines already parsed (good lines with line_id and landed_at)."""
-    good = good.withColumnRenamed("line_id", "last_line_id")
-    stacked = previous.select(*POSTING_COLUMNS, "last_line_id", "landed_at").unionByName(
-        good.select(*POSTING_COLUMNS, "last_line_id", "landed_at")
-    )
-    payload = [c for c in POSTING_COLUMNS if c != "id"] + ["last_line_id", "landed_at"]
-    merged = latest_per_key(stacked, "id", ["landed_at", "last_line_id"], payload)
-    return merged.select(*POSTING_COLUMNS, "last_line_id", "landed_at")
+def _latest(rows: DataFrame) -> DataFrame:
+    """One row per posting: that of its latest landed line."""
+    return latest_per_key(rows, "id", ["landed_at", "last_line_id"], rows.columns).select(*rows.columns)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed current postings (without the bookkeeping column)."""
-    return read_version(spark, last_commit(spark, table_dir), TABLE_SCHEMA).select(*POSTING_COLUMNS, "last_line_id")
+    rows = read_all_versions(spark, table_dir, TABLE_SCHEMA)
+    if len(version_folders(spark, table_dir)) > 1:
+        rows = _latest(rows)
+    return rows.select(*POSTING_COLUMNS, "last_line_id")
+
+
+def _commit_batch(good: DataFrame, table_dir: str, version: int, marker: str, quarantine: str) -> None:
+    """Commit the latest of some parsed lines per posting, together with all earlier ones if it is their turn."""
+    spark, whole = good.sparkSession, version % FOLD_EVERY == 0
+    rows = _table_rows(good)
+    if whole:
+        rows = read_all_versions(spark, table_dir, TABLE_SCHEMA).unionByName(rows)
+    commit_version(spark, table_dir, _latest(rows), version, marker, quarantine, whole)
 
 
 def quarantine_folder(table_dir: str, version: int) -> str:
@@ -81,8 +90,7 @@ def upsert_landed_files(spark: SparkSession, lines: DataFrame, table_dir: str,
             parsed.where(~F.col("ok")).select(*QUARANTINE_COLUMNS, F.lit("unparseable posting line").alias("reason")) \
                 .write.mode("errorifexists").parquet(quarantine)
             good = parsed.where(F.col("ok")).select("line_id", "landed_at", *POSTING_COLUMNS)
-            merged = merge_parsed(read_version(spark, commit, TABLE_SCHEMA), good)
-            commit_version(spark, table_dir, merged, version, upper, quarantine)
+            _commit_batch(good, table_dir, version, upper, quarantine)
         finally:
             parsed.unpersist()
         if max_files_per_batch is None:
@@ -107,8 +115,7 @@ def stream_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
             version = (commit["version"] if commit else 0) + 1
             quarantine = quarantine_folder(table_dir, version)
             bad_posting_lines(batch, keep=QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantine)
-            merged = merge_postings(read_version(spark, commit, TABLE_SCHEMA), batch)
-            commit_version(spark, table_dir, merged, version, str(batch_id), quarantine)
+            _commit_batch(good_postings(batch), table_dir, version, str(batch_id), quarantine)
         if after is not None:
             after(current_table(spark, table_dir), batch_id)
 

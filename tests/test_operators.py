@@ -46,12 +46,22 @@ def test_rankings_agree(spark):
     assert full == [("Ruby", 4), ("Scala", 2), ("Perl", 1), ("Haskell", 1), ("PHP", 0)]
     present = [(r["name"], r["n_docs"]) for r in terms.rank_terms_present(rows).collect()]
     assert present == [("Ruby", 4), ("Scala", 2), ("Haskell", 1), ("Perl", 1)]
-    index = terms.inverted_index(rows)
+    index = terms.index_blocks(rows)
     assert [(r["name"], r["n_docs"]) for r in terms.rank_terms_from_index(index).collect()] == present
     scala = index.where("name = 'Scala'").collect()[0]["line_ids"]
     assert scala == [2, 3]
 
 
+def test_index_blocks_follow_one_another(spark):
+    keys = [70_000, 3, -5, 65_536, 65_535, 1 << 40]
+    rows = spark.createDataFrame([("Ruby", k) for k in keys] + [("PHP", 3)], "name string, line_id bigint")
+    blocks = terms.index_blocks(rows)
+    assert sorted(tuple(r)[1:] for r in blocks.where("name = 'Ruby'").collect()) == [
+        (-1, 1, [-5]), (0, 2, [3, 65_535]), (1, 2, [65_536, 70_000]), (1 << 24, 1, [1 << 40])]
+    assert {tuple(map(str, r)) for r in terms.inverted_index(blocks).collect()} == {("Ruby", "6", str(sorted(keys))), ("PHP", "1", "[3]")}
+    assert [tuple(r) for r in terms.rank_terms_from_index(blocks).collect()] == [(1, "Ruby", 6), (2, "PHP", 1)]
+
+
 def test_terms_are_literal_not_patterns(spark):
     df = articles(spark, ["I like C++ and C#", "C+++ is not C++", "CXX"])
     v = vocab(spark, ["C++", "C#"])

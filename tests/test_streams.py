@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections import Counter
+from pathlib import Path
 
 from quarry.operators import clustering as K
 from quarry.operators import posts
 from quarry.plans.clusters import Settings
 from quarry.sources.postings import current_postings
 from quarry.sources.storage import reliable_checkpoint, run_folder
-from quarry.streaming import clusters, jobs
+from quarry.streaming import clusters, common, jobs, postings
 
 LINES = "line_id bigint, file_name string, landed_at timestamp, value string"
 START = dt.datetime(2024, 3, 1)
@@ -64,3 +66,49 @@ def test_cluster_report_goes_on_from_its_last_centres(spark):
     assert sum(r["size"] for r in last) == vectors.count() == 75
     again = clusters.stream_cluster_report(spark, folder, languages, out, settings).collect()
     assert again == last
+
+
+def files_of(folder: str) -> dict[str, float]:
+    root = Path(folder.removeprefix("file:")) / "versions"
+    return {str(p): p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
+
+
+def test_small_batches_write_only_what_they_change(spark, monkeypatch):
+    monkeypatch.setattr(common, "FOLD_EVERY", 3)
+    monkeypatch.setattr(postings, "FOLD_EVERY", 3)
+    folder, out, table = run_folder(spark, "landing"), run_folder(spark, "stats"), run_folder(spark, "postings")
+    want, lines = Counter(), []
+    for part in range(5):
+        new = [(100 * part + i, part, f"2,{100 * part + i % 7},,{i % (40 if part == 0 else 2)},{i}") for i in range(40 if part == 0 else 4)]
+        land(spark, folder, new)
+        want.update(int(line.split(",")[3]) for _, _, line in new)
+        lines += [(i, "f", START + dt.timedelta(hours=h), line) for i, h, line in new]
+        before = files_of(f"{out}/table")
+        stats = jobs.stream_answer_stats(spark, folder, out).collect()
+        current = jobs.stream_posting_upsert(spark, folder, table).collect()
+        assert {r["parent_id"]: r["n_lines"] for r in stats} == want and len(stats) == 40
+        assert sorted(current) == sorted(current_postings(spark.createDataFrame(lines, LINES)).collect())
+        after = files_of(f"{out}/table")
+        assert before.items() <= after.items()
+        written = spark.read.parquet(*(after.keys() - before.keys())).count()
+        assert written == (2 if part in (1, 3, 4) else 40)
+
+
+def test_each_hour_is_reported_as_final_once(spark):
+    folder, out = run_folder(spark, "landing"), run_folder(spark, "hours")
+
+    def final() -> list[tuple[float, int]]:
+        rows = jobs.final_hourly_counts(spark, out).collect()
+        return sorted(((r["window_start"].replace(tzinfo=None) - START).total_seconds() / 3600, r["n_lines"]) for r in rows)
+
+    def read(**options) -> int:
+        return sum(r["n_lines"] for r in jobs.stream_hourly_landing_counts(spark, folder, out, wait_hours=2, **options).collect())
+
+    land(spark, folder, [(1, 0.5, "1,1,,,5"), (2, 0.6, "bad"), (3, 1, "1,2,,,5")])
+    assert read(ended=False) == 3 and final() == []
+    land(spark, folder, [(4, 3.1, "1,3,,,5"), (5, 0.9, "1,4,,,5")])
+    assert read(ended=False) == 5 and final() == [(0, 3)]
+    land(spark, folder, [(6, 0.1, "1,5,,,5"), (7, 4, "1,6,,,5")])
+    assert read(ended=False) == 7 and final() == [(0, 3), (1, 1)]
+    for _ in range(2):
+        assert read() == 7 and final() == [(0, 3), (1, 1), (3, 1), (4, 1)]
