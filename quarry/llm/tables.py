@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from quarry.sources.storage import run_folder, write_table
 
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Long texts: batches by size, not by rows, bound the memory on both sides of a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,15 +22,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from files that outlive any executor, and Spark knows
     the table's size when it chooses a join.  The shuffle files of the write are of
-    no more use and are dropped at once; the session's own setting is put back.
+    no more use and are dropped at once, and Python workers get small batches; the
+    session's own settings are put back.
     """
     conf = df.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLES, "false")
-    conf.set(_DROP_SHUFFLES, "true")
+    before = {key: conf.get(key) for key in _WHILE_WRITING}
+    for key, value in _WHILE_WRITING.items():
+        conf.set(key, value)
     try:
         return write_table(df, run_folder(df.sparkSession, name))
     finally:
-        conf.set(_DROP_SHUFFLES, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
