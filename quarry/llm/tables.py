@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,12 +50,12 @@ def range_bounds(df: DataFrame, key: str, ranges: int) -> list[int]:
 
 
 def range_of(key: Column, bounds: list[int]) -> Column:
-    """The number of the range that a key falls into: how many bounds are at or below it."""
+    """The number of the range that a key falls into: how many bounds are at or below it, none for a null."""
     cuts = np.asarray(bounds, np.int64)
 
-    @F.pandas_udf("int")
-    def number(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, keys.to_numpy(np.int64), side="right").astype(np.int32))
+    @F.arrow_udf("int")
+    def number(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, keys.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy(), side="right").astype(np.int32))
 
     return number(key)
 
