@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.fmindex import FMIndex
 from quarry.llm.tables import stored
-from quarry.llm.words import mix, span_hashes, text_buffer, text_slices, window_hashes, word_spans
+from quarry.llm.words import mix, return_memory, span_hashes, text_buffer, text_slices, window_hashes, word_spans
 from quarry.sources.tables import table
 
 WINDOW = 13
 GRAM = 5
-INDEX_SEGMENTS = 25_000
+INDEX_SEGMENTS = 10_000
 _LOW = np.uint64(0xFFFF)
 
 
@@ -136,10 +136,12 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if held + edge - begin >= INDEX_SEGMENTS:
                 yield _earliest(pa.Table.from_batches([*waiting, batch.slice(begin, edge - begin)]))
                 waiting, held, begin = [], 0, edge
+                return_memory()
         waiting.append(batch.slice(begin))
         held += batch.num_rows - begin
     if held:
         yield _earliest(pa.Table.from_batches(waiting))
+    return_memory()
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
