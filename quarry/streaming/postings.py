@@ -1,12 +1,10 @@
 """Upserting posting lines into a current-postings table, in batches and as a stream.
 
-Both paths use the same merge: parse the new lines, keep the latest good line per
-posting id (by landed_at, then line_id), union with the previous version and keep
-the latest per id again.  The merge is a partial aggregation keyed by id, so a
-repeated id never gathers in one task.
-
-A batch writes the postings that it changes, not the whole table; the versions are merged on
-reading, and into one again after every ``FOLD_EVERY`` batches.
+Both paths parse the new lines, keep the latest good line per posting id (by landed_at,
+then line_id) and commit those rows as a version of their own, not the whole table.  The
+versions are merged by the same rule on reading, and into one again by every ``FOLD_EVERY``th
+batch.  Each task keeps one row per id before the shuffle, so a repeated id never gathers in
+one task.
 """
 
 from __future__ import annotations
