@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.postings import POSTING_COLUMNS, bad_posting_lines, good_postings, latest_per_key, parse_postings
-from quarry.streaming.snapshots import FOLD_EVERY, commit_version, last_commit, read_all_versions, version_folders
+from quarry.streaming.snapshots import FOLD_EVERY, commit_version, dealt_by, last_commit, read_all_versions, version_folders
 
 TABLE_SCHEMA = (
     "posting_type int, id bigint, accepted_answer bigint, parent_id bigint, score bigint, tag string, "
@@ -40,7 +40,7 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed current postings (without the bookkeeping column)."""
     rows = read_all_versions(spark, table_dir, TABLE_SCHEMA)
     if len(version_folders(spark, table_dir)) > 1:
-        rows = _latest(rows)
+        rows = _latest(dealt_by(rows, "id", rows.count()))
     return rows.select(*POSTING_COLUMNS, "last_line_id")
 
 
@@ -49,7 +49,9 @@ def _commit_batch(good: DataFrame, table_dir: str, version: int, marker: str, qu
     spark, whole = good.sparkSession, version % FOLD_EVERY == 0
     rows = _table_rows(good)
     if whole:
-        rows = read_all_versions(spark, table_dir, TABLE_SCHEMA).unionByName(rows)
+        # Folded first, the new lines of a posting that changes often never gather in one task.
+        earlier = read_all_versions(spark, table_dir, TABLE_SCHEMA)
+        rows = dealt_by(earlier.unionByName(_latest(rows)), "id", earlier.count())
     commit_version(spark, table_dir, _latest(rows), version, marker, quarantine, whole)
 
 

@@ -105,3 +105,16 @@ def test_text_lines_keep_the_order_of_their_files(spark, tmp_path):
     (tmp_path / "b.txt").write_text("later\n" * 3000)
     rows = _in_file_order(spark.read.text(str(tmp_path))).orderBy("landed_at", "line_id").collect()
     assert [r["value"] for r in rows] == ["first"] * 3 + ["later"] * 3000
+
+
+def test_versions_of_a_large_table_are_merged_in_more_parts(spark, monkeypatch):
+    source, lines = run_folder(spark, "landing"), landing(spark, 1, 20)
+    lines.where("line_id < 10").coalesce(1).write.mode("append").parquet(source)
+    lines.where("line_id >= 10").coalesce(1).write.mode("append").parquet(source)
+    whole = sorted(tuple(r) for r in jobs.stream_posting_upsert(spark, source, run_folder(spark, "whole"), 1).collect())
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(postings, "FOLD_EVERY", 2)
+    table_dir = run_folder(spark, "parts")
+    assert sorted(tuple(r) for r in jobs.stream_posting_upsert(spark, source, table_dir, 1).collect()) == whole
+    rows = spark.range(7)
+    assert snapshots.dealt_by(rows, "id", rows.count()).rdd.getNumPartitions() == 7
