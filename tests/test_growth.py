@@ -11,7 +11,7 @@ from quarry.operators import clustering as K
 from quarry.operators import posts, terms
 from quarry.plans import passwords, users
 from quarry.plans.pipelines import _in_file_order
-from quarry.sources.postings import parse_postings
+from quarry.sources.postings import good_postings, parse_postings
 from quarry.sources.storage import run_folder
 from quarry.streaming import jobs, postings, snapshots
 
@@ -107,6 +107,16 @@ def test_text_lines_keep_the_order_of_their_files(spark, tmp_path):
     assert [r["value"] for r in rows] == ["first"] * 3 + ["later"] * 3000
 
 
+def test_each_posting_line_is_split_once(spark):
+    lines = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "2,5,,4,3"), (2, dt.datetime(2024, 1, 1), "1,4,,,3,Java"), (3, None, "x")],
+                                  "line_id bigint, landed_at timestamp, value string")
+    link = F.when(F.col("posting_type") == 2, F.col("parent_id")).otherwise(F.col("id"))
+    found = good_postings(lines).where(F.col("posting_type").isin(1, 2) & link.isNotNull()).select("id", link.alias("question"))
+    assert sorted(tuple(r) for r in found.collect()) == [(4, 4), (5, 4)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == plan.count("RLIKE") == 1
+
+
 def test_versions_of_a_large_table_are_merged_in_more_parts(spark, monkeypatch):
     source, lines = run_folder(spark, "landing"), landing(spark, 1, 20)
     lines.where("line_id < 10").coalesce(1).write.mode("append").parquet(source)
