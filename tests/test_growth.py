@@ -128,3 +128,13 @@ def test_versions_of_a_large_table_are_merged_in_more_parts(spark, monkeypatch):
     assert sorted(tuple(r) for r in jobs.stream_posting_upsert(spark, source, table_dir, 1).collect()) == whole
     rows = spark.range(7)
     assert snapshots.dealt_by(rows, "id", rows.count()).rdd.getNumPartitions() == 7
+
+
+def test_counts_of_a_large_stream_are_merged_in_more_parts(spark, monkeypatch):
+    source = run_folder(spark, "landing")
+    for i in range(3):  # words made up for the test
+        spark.createDataFrame([(i, "abcdefghijk"), (i + 10, f"{'xyz'[i]}bcdefghijk")], "line_id bigint, value string").coalesce(1).write.mode("append").parquet(source)
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 1)
+    merged = jobs.stream_ngram_counts(spark, source, run_folder(spark, "grams"), bytes_per_trigger=1)
+    assert "REPARTITION_BY_NUM" in merged._jdf.queryExecution().executedPlan().toString()
+    assert {r["ngram"]: r["n"] for r in merged.collect()} == {"abcdefghij": 3, "bcdefghijk": 6, "xbcdefghij": 1, "ybcdefghij": 1, "zbcdefghij": 1}
