@@ -24,6 +24,7 @@ PRIMARY_PREFIXES = ("t01", "t03", "t11", "t1801", "t1803")
 WORK_PREFIXES = ("t05", "t1805")
 OTHER_PREFIXES = ("t02", "t04", "t06", "t07", "t08", "t09", "t10", "t12", "t13", "t14", "t15", "t16", "t18")
 
+RESPONDENTS_PER_TASK = 50_000
 CLASSES = ("primary", "work", "other")
 HOUR_COLUMNS = ("primary_needs", "work", "other")
 COHORT = ("working", "sex", "age")
@@ -191,11 +192,26 @@ def one_per_respondent(df: DataFrame, key: str = "tucaseid") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def _packed(df: DataFrame, key: str, acts: list[str], *columns: Column) -> DataFrame:
+    """One row per respondent with ``cells``, one array in place of the hundreds of activity columns.
+
+    The rows are dealt by respondent first, ``RESPONDENTS_PER_TASK`` to a task: a small file can
+    hold millions of wide rows, too many to be folded where they are read.
+    """
+    parts = -(-df.count() // RESPONDENTS_PER_TASK) or 1
+    return one_per_respondent(df.select(key, *columns, F.array(*acts).alias("cells")).repartition(parts, key), key)
+
+
+def _activity_name(acts: list[str], position: Column) -> Column:
+    return F.get(F.array(*[F.lit(a) for a in acts]), position)
+
+
 def activity_long(df: DataFrame, key: str = "tucaseid") -> DataFrame:
-    """(key, activity, class, minutes) for every non-null, positive activity cell."""
+    """(key, activity, class, minutes) for every non-null, positive activity cell of each respondent."""
     acts = activity_columns(df.columns)
-    long = df.select(key, *acts).unpivot([key], acts, "activity", "minutes")
-    return long.where(F.col("minutes") > 0).select(key, "activity", class_of(F.col("activity")).alias("class"), "minutes")
+    cells = _packed(df, key, acts).select(key, F.posexplode("cells").alias("i", "minutes"))
+    named = cells.where("minutes > 0").select(key, _activity_name(acts, F.col("i")).alias("activity"), "minutes")
+    return named.select(key, "activity", class_of(F.col("activity")).alias("class"), "minutes")
 
 
 def activity_participation(df: DataFrame, key: str = "tucaseid", weight: str = "tufnwgtp") -> DataFrame:

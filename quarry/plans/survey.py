@@ -41,7 +41,7 @@ def activity_column_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def respondent_activity_long(spark: SparkSession, folder: str) -> DataFrame:
-    return S.activity_long(S.one_per_respondent(_survey(spark, folder)))
+    return S.activity_long(_survey(spark, folder))
 
 
 def respondent_demographics(spark: SparkSession, folder: str) -> DataFrame:
