@@ -217,16 +217,17 @@ def activity_long(df: DataFrame, key: str = "tucaseid") -> DataFrame:
 def activity_participation(df: DataFrame, key: str = "tucaseid", weight: str = "tufnwgtp") -> DataFrame:
     """Per activity and sex (and for all): who took part on the diary day and for how long, weighted.
 
-    ``df`` has one row per respondent and a column ``sex``.  A respondent counts where the activity's cell is not
-    null.  Each task folds its rows to one per activity and sex before the shuffle.
+    A respondent counts where the activity's cell is not null.  Each task folds its rows to one
+    per activity and sex before the shuffle.
     """
     acts = activity_columns(df.columns)
-    long = df.select("sex", F.col(weight).cast("double").alias("w"), *acts).unpivot(["sex", "w"], acts, "activity", "minutes")
+    people = _packed(df, key, acts, F.expr(SEX_SQL).alias("sex"), F.col(weight).cast("double").alias("w"))
+    long = people.select("sex", "w", F.posexplode("cells").alias("i", "minutes"))
     engaged, hours = F.col("minutes") > 0, F.col("w") * F.col("minutes") / 60
-    sums = long.where("minutes is not null").groupBy("activity", "sex").agg(
+    sums = long.where("minutes is not null").groupBy("i", "sex").agg(
         F.count("*").alias("n"), F.count_if(engaged).alias("n_engaged"), F.sum("w").alias("w"),
         F.sum(F.when(engaged, F.col("w"))).alias("w_engaged"), F.sum(hours).alias("h"), F.sum(F.when(engaged, hours)).alias("h_engaged"))
-    groups = sums.withColumn("grp", F.explode(F.array("sex", F.lit("all")))).groupBy("activity", "grp").agg(
+    groups = sums.withColumn("grp", F.explode(F.array("sex", F.lit("all")))).groupBy(_activity_name(acts, F.col("i")).alias("activity"), "grp").agg(
         *[F.sum(c).alias(c) for c in sums.columns[2:]])
     return groups.selectExpr(
         "activity", "grp", "n AS n_respondents", "n_engaged",

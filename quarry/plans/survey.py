@@ -64,8 +64,7 @@ def weighted_cohort_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_participation(spark: SparkSession, folder: str) -> DataFrame:
     """For every activity and sex, the share of people who did it on the diary day and their hours, as a written table."""
-    people = S.one_per_respondent(_survey(spark, folder)).withColumn("sex", F.expr(S.SEX_SQL))
-    return write_table(S.activity_participation(people), run_folder(spark, "activity_participation"))
+    return write_table(S.activity_participation(_survey(spark, folder)), run_folder(spark, "activity_participation"))
 
 
 def survey_quality_report(spark: SparkSession, folder: str) -> DataFrame:

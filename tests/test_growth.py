@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as K
-from quarry.operators import posts, terms
+from quarry.operators import posts, survey, terms
 from quarry.plans import passwords, users
 from quarry.plans.pipelines import _in_file_order
 from quarry.sources.postings import good_postings, parse_postings
@@ -138,3 +138,16 @@ def test_counts_of_a_large_stream_are_merged_in_more_parts(spark, monkeypatch):
     merged = jobs.stream_ngram_counts(spark, source, run_folder(spark, "grams"), bytes_per_trigger=1)
     assert "REPARTITION_BY_NUM" in merged._jdf.queryExecution().executedPlan().toString()
     assert {r["ngram"]: r["n"] for r in merged.collect()} == {"abcdefghij": 3, "bcdefghijk": 6, "xbcdefghij": 1, "ybcdefghij": 1, "zbcdefghij": 1}
+
+
+@pytest.mark.parametrize("job", [survey.activity_long, survey.activity_participation])
+def test_wide_survey_rows_are_dealt_before_copies_are_dropped(spark, monkeypatch, job):
+    # Answers made up for the test; respondent 3 is there twice.
+    rows = [(i, 2.0, 1 + i % 2, 10 * i, None if i == 4 else 0) for i in (1, 2, 3, 3, 4)]
+    answers = spark.createDataFrame(rows, "tucaseid bigint, tufnwgtp double, tesex int, t010101 int, t500101 int")
+    whole = sorted(map(str, job(answers).collect()))
+    monkeypatch.setattr(survey, "RESPONDENTS_PER_TASK", 1)
+    found = job(answers)
+    assert sorted(map(str, found.collect())) == whole and len(whole) == (4 if job is survey.activity_long else 6)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "5), REPARTITION_BY_NUM" in plan
