@@ -47,6 +47,7 @@ def parse_postings(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
 
     The fields come out of an ``explode`` of one element: otherwise Spark copies the regex and
     the split into every later filter and column that uses them, and runs them dozens of times a line.
+    Empty fields are never cast: a ``try_cast`` that fails takes as long as the rest of the line.
     """
     v = F.col(value)
     fields = lines.select(*keep, F.explode(F.array(F.when(v.rlike(LINE_PATTERN), F.split(v, ",", 7)))).alias("_f"))
@@ -54,7 +55,7 @@ def parse_postings(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
     typed = shaped.select(
         *keep,
         "_shape",
-        *[F.when(F.col("_shape"), F.get(F.col("_f"), i).try_cast("bigint")).alias(f"_v{i}") for i in range(5)],
+        *[F.when(F.get(F.col("_f"), i) != "", F.get(F.col("_f"), i).try_cast("bigint")).alias(f"_v{i}") for i in range(5)],
         F.when(F.col("_shape"), F.nullif(F.get(F.col("_f"), 5), F.lit(""))).alias("_tag"),
         F.when(F.col("_shape"), F.get(F.col("_f"), 2) == "").alias("_e2"),
         F.when(F.col("_shape"), F.get(F.col("_f"), 3) == "").alias("_e3"),

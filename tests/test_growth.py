@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,11 @@ def test_wide_survey_rows_are_dealt_before_copies_are_dropped(spark, monkeypatch
     assert sorted(map(str, found.collect())) == whole and len(whole) == (4 if job is survey.activity_long else 6)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and "5), REPARTITION_BY_NUM" in plan
+
+
+def test_empty_fields_of_a_posting_are_not_cast(spark):
+    lines = spark.createDataFrame([(1, "1,4,,,3,Java"), (2, "2,5,,4,3"), (3, f"2,6,,{2**63},3")], "line_id bigint, value string")
+    parsed = parse_postings(lines)
+    assert [(r["ok"], r["accepted_answer"], r["parent_id"]) for r in parsed.orderBy("line_id").collect()] == [(True, None, None), (True, None, 4), (False, None, None)]
+    guards = re.findall(r"WHEN ([^\n]{0,40}?) THEN (?:isnotnull\()?try_cast\(_f#\d+\[[23]\]", parsed._jdf.queryExecution().optimizedPlan().toString())
+    assert guards and all("NOT (_f" in guard for guard in guards)
