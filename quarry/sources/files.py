@@ -1,15 +1,15 @@
 """Text files under a folder tree, found by a file-name glob.
 
-Files are listed through the Hadoop file system of the root (local, HDFS or an
-object store), so folders whose names start with ``_`` or ``.`` are searched too;
-only files whose own name starts with ``_`` or ``.`` are skipped.  Each file is
+Spark lists the files, in tasks where there are many folders.  It leaves out folders whose
+names start with ``_`` or ``.``, so these are looked up first and searched as well; only
+files whose own name starts with ``_`` or ``.`` are skipped.  Each file is
 read whole by one task and split into numbered lines, which keeps (path, line_no)
 exact however the cluster splits the work.
 """
 
 from __future__ import annotations
 
-import fnmatch
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,32 +57,38 @@ def matching_lines(lines: DataFrame, glob: str, path: str = "path") -> DataFrame
     return lines.where(name_matches(F.col(path), glob))
 
 
-def list_files(spark: SparkSession, root: str, glob: str) -> tuple[str, list[str]]:
-    """(qualified root, matching file paths) under ``root``, searched recursively."""
+def hidden_folders(spark: SparkSession, root: str) -> tuple[str, list[str]]:
+    """(qualified root, folders under it that Spark's own search leaves out)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = root_path.getFileSystem(conf)
+    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     qualified = fs.makeQualified(root_path).toString().rstrip("/")
-    found = []
-    it = fs.listFiles(root_path, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")) or not fnmatch.fnmatchcase(name, glob):
-            continue
-        found.append(status.getPath().toString())
-    return qualified, sorted(found)
+
+    def any_match(pattern: str) -> bool:
+        return len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []) > 0
+
+    patterns, level = [], qualified
+    while any_match(f"{level}/*"):
+        if any_match(f"{level}/{{_*,.*}}/*"):
+            patterns.append(f"{level}/{{_*,.*}}")
+        level += "/*"
+    if not patterns:
+        return qualified, []
+    # Only the paths of the files are read here, not the files.
+    inside = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+    folder = F.regexp_extract("path", "^(.*)/", 1)
+    found = [f for f, in inside.select(folder).distinct().collect()]
+    above = {f[:end] for f in found for end in [i for i in range(len(qualified) + 1, len(f)) if f[i] == "/"] + [len(f)]}
+    # Spark does search folders such as _day=1.
+    return qualified, sorted(f for f in above if f != qualified and re.search(r"/(_[^/=]*|\.[^/]*)\Z", f))
 
 
 def scan_text_glob(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
     """(path relative to root, line_no, value) for every line of every matching file."""
-    qualified, files = list_files(spark, root, glob)
-    if not files:
-        return spark.createDataFrame([], "path string, line_no int, value string")
-    whole = spark.read.text(files, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value")
-    )
+    qualified, hidden = hidden_folders(spark, root)
+    found = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", re.sub(r"([{}\\])", r"\\\1", glob)).text(
+        [qualified, *hidden], wholetext=True)
+    whole = found.select(F.col("_metadata.file_path").alias("file"), "value").where(name_matches(F.col("file"), glob))
     # A final newline ends the last line rather than starting an empty one.
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))

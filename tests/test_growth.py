@@ -12,6 +12,7 @@ from quarry.operators import clustering as K
 from quarry.operators import posts, survey, terms
 from quarry.plans import passwords, users
 from quarry.plans.pipelines import _in_file_order
+from quarry.sources.files import scan_text_glob
 from quarry.sources.postings import good_postings, parse_postings
 from quarry.sources.storage import run_folder
 from quarry.streaming import jobs, postings, snapshots
@@ -160,3 +161,18 @@ def test_empty_fields_of_a_posting_are_not_cast(spark):
     assert [(r["ok"], r["accepted_answer"], r["parent_id"]) for r in parsed.orderBy("line_id").collect()] == [(True, None, None), (True, None, 4), (False, None, None)]
     guards = re.findall(r"WHEN ([^\n]{0,40}?) THEN (?:isnotnull\()?try_cast\(_f#\d+\[[23]\]", parsed._jdf.queryExecution().optimizedPlan().toString())
     assert guards and all("NOT (_f" in guard for guard in guards)
+
+
+def test_files_are_not_listed_one_by_one(spark, tmp_path, monkeypatch):
+    places = ["a", "a/_tmp", "a/_tmp/b/.c", "_day=1", "_day=1/.d", "x.txt", "."]
+    for place in places:
+        (tmp_path / place).mkdir(parents=True, exist_ok=True)
+        for name in [*(f"{i}.txt" for i in range(150)), "_no.txt", ".no.txt", "no.TXT"]:
+            (tmp_path / place / name).write_text("word\n")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(1) or send(*args, **kwargs))
+    lines = scan_text_glob(spark, str(tmp_path))
+    assert len(calls) < 150 * len(places)
+    want = sorted((f"{place}/{i}.txt".removeprefix("./"), 1, "word") for place in places for i in range(150))
+    assert sorted(tuple(r) for r in lines.collect()) == want
