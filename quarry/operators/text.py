@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from quarry.functions import char_ngrams, code_points, letters_only, nonempty_space_tokens, space_tokens
 from quarry.operators.joins import join_hot_keys
 
+LINES_PER_TASK = 100_000
+
 
 def tokenize_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = (),
                    keep_empty: bool = False) -> DataFrame:
@@ -89,10 +91,10 @@ def top_k(counts: DataFrame, k: int, key: str, n: str = "n") -> DataFrame:
 def ngram_counts_by_length(lines: DataFrame, lengths: Iterable[int], value: str = "value") -> DataFrame:
     """(n_len, ngram, n) for a contiguous range of gram lengths from a single scan.
 
-    At each position the longest window (up to the largest length) is taken once;
-    every shorter gram starting there is a prefix of it.  Two generators (windows,
-    then prefix lengths) replace one regex pass per length, and both stay inside
-    generated code.
+    At each position the longest window (up to the largest length) is taken once, and every
+    shorter gram starting there is a prefix of it.  Windows are counted first, so the prefixes of
+    one that occurs often are cut and added up once.  A large table's windows are dealt to
+    more tasks than the session's shuffles have, so that a task's share does not grow with it.
     """
     ns = sorted(set(lengths))
     if not ns or ns != list(range(ns[0], ns[-1] + 1)) or ns[0] < 1:
@@ -101,10 +103,14 @@ def ngram_counts_by_length(lines: DataFrame, lengths: Iterable[int], value: str
     windows = lines.select(
         F.explode(F.regexp_extract_all(letters_only(F.col(value)), F.lit(f"(?=(.{{{lo},{hi}}}))"), 1)).alias("w")
     )
-    grams = windows.select(F.explode(F.sequence(F.lit(lo), F.length("w"))).alias("n_len"), "w").select(
-        F.col("n_len").cast("int").alias("n_len"), F.expr("substring(w, 1, n_len)").alias("ngram")
+    counted = windows.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
+    parts = int(-(-lines.count() // LINES_PER_TASK))
+    if parts > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        counted = counted.repartition(parts, "w")
+    grams = counted.select(F.explode(F.sequence(F.lit(lo), F.length("w"))).alias("n_len"), "w", "n").select(
+        F.col("n_len").cast("int").alias("n_len"), F.expr("substring(w, 1, n_len)").alias("ngram"), "n"
     )
-    return grams.groupBy("n_len", "ngram").agg(F.count(F.lit(1)).alias("n"))
+    return grams.groupBy("n_len", "ngram").agg(F.sum("n").alias("n"))
 
 
 def top_k_per_group(counts: DataFrame, k: int, group: str, key: str, n: str = "n") -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as K
-from quarry.operators import posts, survey, terms
+from quarry.operators import posts, survey, terms, text
 from quarry.plans import passwords, users
 from quarry.plans.pipelines import _in_file_order
 from quarry.sources.files import scan_text_glob
@@ -176,3 +176,12 @@ def test_files_are_not_listed_one_by_one(spark, tmp_path, monkeypatch):
     assert len(calls) < 150 * len(places)
     want = sorted((f"{place}/{i}.txt".removeprefix("./"), 1, "word") for place in places for i in range(150))
     assert sorted(tuple(r) for r in lines.collect()) == want
+
+
+def test_windows_of_many_lines_are_counted_before_their_prefixes(spark, monkeypatch):
+    # Words made up for the test.
+    words = spark.createDataFrame([("abcde",), ("ABC-de",), ("bcd",), ("x",)], "value string")
+    monkeypatch.setattr(text, "LINES_PER_TASK", 4 / (int(spark.conf.get("spark.sql.shuffle.partitions")) + 1))
+    counts = text.ngram_counts_by_length(words, range(3, 5))
+    assert sorted(map(tuple, counts.collect())) == [(3, "abc", 2), (3, "bcd", 3), (3, "cde", 2), (4, "abcd", 2), (4, "bcde", 2)]
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
