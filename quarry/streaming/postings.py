@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.postings import POSTING_COLUMNS, bad_posting_lines, good_postings, latest_per_key, parse_postings
-from quarry.streaming.snapshots import FOLD_EVERY, commit_version, dealt_by, last_commit, read_all_versions, version_folders
+from quarry.streaming.snapshots import FOLD_EVERY, ROWS_PER_TASK, commit_version, dealt_by, last_commit, read_all_versions, version_folders
 
 TABLE_SCHEMA = (
     "posting_type int, id bigint, accepted_answer bigint, parent_id bigint, score bigint, tag string, "
@@ -44,6 +44,15 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return rows.select(*POSTING_COLUMNS, "last_line_id")
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """New lines by ``line_id`` if there are many, so that no task sorts more than ``ROWS_PER_TASK`` of them.
+
+    The files of a batch decide its first tasks otherwise, and short lines pack well: one can get millions.
+    """
+    parts = -(-lines.count() // ROWS_PER_TASK)
+    return lines.repartition(max(parts, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "line_id") if parts > 1 else lines
+
+
 def _commit_batch(good: DataFrame, table_dir: str, version: int, marker: str, quarantine: str) -> None:
     """Commit the latest of some parsed lines per posting, together with all earlier ones if it is their turn."""
     spark, whole = good.sparkSession, version % FOLD_EVERY == 0
@@ -80,7 +89,7 @@ def upsert_landed_files(spark: SparkSession, lines: DataFrame, table_dir: str,
                 return current_table(spark, table_dir)
             batch = batch.where(F.col("file_name") <= F.lit(upper))
         # Parse the batch once; the marker, the quarantine and the merge all read it.
-        parsed = parse_postings(batch, keep=QUARANTINE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_postings(_spread(batch), keep=QUARANTINE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             upper = parsed.agg(F.max("file_name").alias("m")).collect()[0]["m"]
             if upper is None:
@@ -115,7 +124,7 @@ def stream_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
             version = (commit["version"] if commit else 0) + 1
             quarantine = quarantine_folder(table_dir, version)
             bad_posting_lines(batch, keep=QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantine)
-            _commit_batch(good_postings(batch), table_dir, version, str(batch_id), quarantine)
+            _commit_batch(good_postings(_spread(batch)), table_dir, version, str(batch_id), quarantine)
         if after is not None:
             after(current_table(spark, table_dir), batch_id)
 

@@ -185,3 +185,12 @@ def test_windows_of_many_lines_are_counted_before_their_prefixes(spark, monkeypa
     counts = text.ngram_counts_by_length(words, range(3, 5))
     assert sorted(map(tuple, counts.collect())) == [(3, "abc", 2), (3, "bcd", 3), (3, "cde", 2), (4, "abcd", 2), (4, "bcde", 2)]
     assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_lines_are_dealt_out_before_they_are_sorted(spark, monkeypatch):
+    source = run_folder(spark, "landing")
+    landing(spark, 1, 20).coalesce(1).write.parquet(source)
+    whole = sorted(tuple(r) for r in jobs.stream_posting_upsert(spark, source, run_folder(spark, "whole")).collect())
+    monkeypatch.setattr(postings, "ROWS_PER_TASK", 1)
+    assert sorted(tuple(r) for r in jobs.stream_posting_upsert(spark, source, run_folder(spark, "dealt")).collect()) == whole
+    assert postings._spread(spark.read.parquet(source)).rdd.getNumPartitions() >= 19
